@@ -80,6 +80,12 @@ def _with_outcome(df: DataFrame, lat: Column, lon: Column, miss_extra: Column |
     )
 
 
+def best_response():
+    """A struct ordered by (outcome rank, fetched_at, fetch_id) carrying the response's values."""
+    rank = F.when(F.col("outcome") == "hit", 2).when(F.col("outcome") == "miss", 1).otherwise(0)
+    return F.struct(rank.alias("r"), "fetched_at", "fetch_id", "latitude", "longitude", "outcome")
+
+
 def build_lookup(classified: DataFrame, key_name: str) -> DataFrame:
     """One row per valid code from its best response.
 
@@ -88,8 +94,7 @@ def build_lookup(classified: DataFrame, key_name: str) -> DataFrame:
     the shuffle.  ``responses`` counts distinct ``fetch_id`` values, so
     repeated rows count once.
     """
-    rank = F.when(F.col("outcome") == "hit", 2).when(F.col("outcome") == "miss", 1).otherwise(0)
-    best = F.struct(rank.alias("r"), "fetched_at", "fetch_id", "latitude", "longitude", "outcome")
+    best = best_response()
     return (
         classified.where(F.col("code").isNotNull())
         .groupBy(F.col("code").alias(key_name))
