@@ -30,7 +30,11 @@ FLIGHT_COLUMNS = [
 # The status word of a cancelled flight, compared after upper-casing only.
 CANCELLED_STATUS = "CANCELADO"
 
-TWO_HOURS = F.expr("INTERVAL 2 HOURS")
+
+
+def two_hours() -> Column:
+    """The lateness threshold."""
+    return F.expr("INTERVAL 2 HOURS")
 
 
 def is_cancelled(prefix: str = "") -> Column:
@@ -40,12 +44,12 @@ def is_cancelled(prefix: str = "") -> Column:
 
 def is_late_departure(prefix: str = "") -> Column:
     real, planned = F.col(prefix + "partida_real"), F.col(prefix + "partida_prevista")
-    return F.coalesce(real > planned + TWO_HOURS, F.lit(False))
+    return F.coalesce(real > planned + two_hours(), F.lit(False))
 
 
 def is_late_arrival(prefix: str = "") -> Column:
     real, planned = F.col(prefix + "chegada_real"), F.col(prefix + "chegada_prevista")
-    return F.coalesce(real > planned + TWO_HOURS, F.lit(False))
+    return F.coalesce(real > planned + two_hours(), F.lit(False))
 
 
 def is_disrupted(prefix: str = "") -> Column:
