@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 # Marker appended after the text; contains a control character that strict
 # JSON text can only carry in escaped form.
 _MARKER = "\u0001enrichkit-end"
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 # A string that holds a decimal number, such as '-23.5502784' or '-27'.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -43,19 +42,23 @@ def strict_json(col: Column | str) -> Column:
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+# Leading word of schema_of_variant's answer -> JSON type name.
+_TYPE_NAMES = {
+    "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
+    "TINYINT": "number", "SMALLINT": "number", "INT": "number", "BIGINT": "number",
+    "FLOAT": "number", "DOUBLE": "number", "DECIMAL": "number",
+}
+
+
 def json_type(v: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null' of a VARIANT; NULL for NULL."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .when(s.rlike(_NUMERIC), "number")
-        .otherwise("other")
-    )
+    """'object', 'array', 'string', 'number', 'boolean' or 'null' of a VARIANT; NULL for NULL.
+
+    The schema is computed once and its leading word looked up in a literal
+    map, instead of testing the schema text branch by branch.
+    """
+    names = F.create_map(*[F.lit(x) for kv in _TYPE_NAMES.items() for x in kv])
+    word = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    return F.when(v.isNotNull(), F.coalesce(F.element_at(names, word), F.lit("other")))
 
 
 def is_falsy(v: Column) -> Column:
@@ -87,10 +90,14 @@ def number_or_decimal_text(f: Column) -> Column:
 
 
 def text_or_json(f: Column) -> Column:
-    """A JSON string as is; NULL for a missing member or JSON null; other values as compact JSON text."""
-    t = json_type(f)
+    """A JSON string as is; NULL for a missing member or JSON null; other values as compact JSON text.
+
+    One serialisation decides the case: compact JSON of a string starts
+    with a quote, of a null is ``null``.
+    """
+    j = F.to_json(f)
     return (
-        F.when(f.isNull() | (t == "null"), F.lit(None).cast("string"))
-        .when(t == "string", F.try_variant_get(f, "$", "string"))
-        .otherwise(F.to_json(f))
+        F.when(f.isNull() | (j == "null"), F.lit(None).cast("string"))
+        .when(F.startswith(j, F.lit('"')), F.try_variant_get(f, "$", "string"))
+        .otherwise(j)
     )

@@ -31,8 +31,7 @@ MEXICO_CITY = (19.432608, -99.133209)
 LOOKUP_COLUMNS = ["latitude", "longitude", "outcome", "fetch_id", "responses"]
 
 
-def _classify(status: Column, body: Column, point: tuple[Column, Column], miss_extra: Column | None = None) -> Column:
-    v = strict_json(body)
+def _classify(status: Column, v: Column, point: tuple[Column, Column], miss_extra: Column | None = None) -> Column:
     outcome = (
         F.when(status.isNull(), "error")
         .when(status != 200, "miss")
@@ -47,9 +46,9 @@ def _classify(status: Column, body: Column, point: tuple[Column, Column], miss_e
 
 def classify_cep_responses(responses: DataFrame) -> DataFrame:
     """Each Brazilian response with ``code``, ``outcome`` and, for hits, coordinates."""
-    v = strict_json(F.col("body"))
+    v = F.col("_v")
     lat, lon = number_or_decimal_text(field(v, "lat")), number_or_decimal_text(field(v, "lng"))
-    return _with_outcome(responses.withColumn("code", cep_norm("cep")), lat, lon, None)
+    return _with_outcome(_parsed(responses).withColumn("code", cep_norm("cep")), lat, lon, None)
 
 
 def classify_mx_responses(responses: DataFrame) -> DataFrame:
@@ -58,25 +57,30 @@ def classify_mx_responses(responses: DataFrame) -> DataFrame:
     An object without ``places`` or with an empty list is a miss; ``places``
     set to null, or a first place without coordinates, is an error.
     """
-    v = strict_json(F.col("body"))
+    v = F.col("_v")
     places = field(v, "places")
     first = F.try_variant_get(v, "$.places[0]", "variant")
     lat, lon = number_or_decimal_text(field(first, "latitude")), number_or_decimal_text(field(first, "longitude"))
     no_places = (json_type(v) == "object") & (
         places.isNull() | ((json_type(places) == "array") & (F.size(F.try_variant_get(places, "$", "array<variant>")) == 0))
     )
-    return _with_outcome(responses.withColumn("code", mx_code("postalcode")), lat, lon, no_places)
+    return _with_outcome(_parsed(responses).withColumn("code", mx_code("postalcode")), lat, lon, no_places)
+
+
+def _parsed(responses: DataFrame) -> DataFrame:
+    # Parse each body once; every later test reads the parsed value.
+    return responses.withColumn("_v", strict_json(F.col("body")))
 
 
 def _with_outcome(df: DataFrame, lat: Column, lon: Column, miss_extra: Column | None) -> DataFrame:
-    outcome = _classify(F.col("status"), F.col("body"), (lat, lon), miss_extra)
+    outcome = _classify(F.col("status"), F.col("_v"), (lat, lon), miss_extra)
     return (
         df.withColumn("_lat", lat)
         .withColumn("_lon", lon)
         .withColumn("outcome", outcome)
         .withColumn("latitude", F.when(F.col("outcome") == "hit", F.col("_lat")))
         .withColumn("longitude", F.when(F.col("outcome") == "hit", F.col("_lon")))
-        .drop("_lat", "_lon")
+        .drop("_lat", "_lon", "_v")
     )
 
 

@@ -32,13 +32,22 @@ def _element_kind(e: Column) -> Column:
     return F.coalesce(json_type(e), F.lit("null"))
 
 
-def parse_answer(answer: Column) -> tuple[Column, Column]:
-    """(outcome, records) for an answer text.
+def with_parsed_answer(df: DataFrame, answer: str = "answer") -> DataFrame:
+    """Add ``_v``, the answer parsed once as strict JSON.
+
+    Parsing is the expensive step; keeping it in its own column means every
+    later test reads the parsed value instead of parsing the text again.
+    """
+    return df.withColumn("_v", strict_json(trim_ws(F.col(answer))))
+
+
+def parse_answer(answer: Column, v: Column | None = None) -> tuple[Column, Column]:
+    """(outcome, records) for an answer text, given its parsed value ``v`` when already computed.
 
     outcome is 'null_answer', 'empty_array', 'records' or 'unparsed';
     records is an ARRAY<VARIANT> of objects or nulls when outcome is 'records'.
     """
-    v = strict_json(trim_ws(answer))
+    v = strict_json(trim_ws(answer)) if v is None else v
     t = json_type(v)
     items = F.try_variant_get(v, "$", "array<variant>")
     all_records = F.forall(items, lambda e: _element_kind(e).isin("object", "null"))
@@ -63,8 +72,8 @@ def reply_outcomes(docs: DataFrame, replies: DataFrame) -> DataFrame:
     outcome: 'no_document' (NULL or empty text), 'no_reply', or the outcome
     of its latest reply.
     """
-    outcome, records = parse_answer(F.col("answer"))
-    joined = docs.select("doc_id", "document").join(latest_replies(replies), "doc_id", "left")
+    outcome, records = parse_answer(F.col("answer"), F.col("_v"))
+    joined = with_parsed_answer(docs.select("doc_id", "document").join(latest_replies(replies), "doc_id", "left"))
     return joined.select(
         "doc_id",
         "reply_id",
@@ -75,17 +84,19 @@ def reply_outcomes(docs: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def records_of(outcomes: DataFrame) -> DataFrame:
-    """Flatten parsed records: one row per record with nome, cpf and produtos as text."""
+    """Flatten parsed records: one row per record with nome, cpf and produtos as text.
+
+    Each record is turned into a struct of three strings before the array is
+    exploded, so the explode moves plain strings rather than JSON values.
+    """
+    def as_text(r: Column) -> Column:
+        return F.struct(*[text_or_json(field(r, k)).alias(k) for k in ("nome", "cpf", "produtos")])
+
     rows = outcomes.where(F.col("outcome") == "records").select(
-        "doc_id", "reply_id", F.posexplode("records").alias("record_no", "r")
+        "doc_id", "reply_id", F.posexplode(F.transform("records", as_text)).alias("record_no", "r")
     )
     return rows.select(
-        "doc_id",
-        F.col("record_no").cast("int").alias("record_no"),
-        "reply_id",
-        text_or_json(field(F.col("r"), "nome")).alias("nome"),
-        text_or_json(field(F.col("r"), "cpf")).alias("cpf"),
-        text_or_json(field(F.col("r"), "produtos")).alias("produtos"),
+        "doc_id", F.col("record_no").cast("int").alias("record_no"), "reply_id", "r.nome", "r.cpf", "r.produtos"
     )
 
 
@@ -117,14 +128,15 @@ def product_names(extracted: DataFrame) -> DataFrame:
     order; any other text is split on commas.  Names are trimmed and empty
     ones dropped; repeats within a record stay.
     """
-    v = strict_json(trim_ws(F.col("produtos")))
+    v = F.col("_pv")
     items = F.try_variant_get(v, "$", "array<variant>")
     from_json = F.transform(
         F.filter(items, lambda e: _element_kind(e) == "string"), lambda e: F.try_variant_get(e, "$", "string")
     )
     names = F.when(json_type(v) == "array", from_json).otherwise(F.split(F.col("produtos"), ","))
     kept = F.filter(F.transform(names, lambda x: trim_ws(x)), lambda x: F.length(x) > 0)
-    return extracted.where(F.col("produtos").isNotNull()).select(
+    parsed = extracted.where(F.col("produtos").isNotNull()).withColumn("_pv", strict_json(trim_ws(F.col("produtos"))))
+    return parsed.select(
         "doc_id", "record_no", F.posexplode(kept).alias("product_no", "product")
     ).select("doc_id", "record_no", F.col("product_no").cast("int").alias("product_no"), "product")
 

@@ -43,11 +43,11 @@ def response_positions(responses: DataFrame) -> DataFrame:
     at.  A position is usable when its precipitation is not NULL and it lies
     within the temperature array, whose value may itself be NULL.
     """
-    v = strict_json(F.col("body"))
+    v = F.col("_v")
     precip = _daily_array(v, "precipitation_sum")
     temp = _daily_array(v, "temperature_2m_max")
     start = strict_date("start_date")
-    usable = responses.select(
+    usable = responses.withColumn("_v", strict_json(F.col("body"))).select(
         "fetch_id", "service", "latitude", "longitude", "fetched_at", start.alias("start"), precip.alias("p"), temp.alias("t"),
         (json_type(v) == "object").alias("is_object"),
     ).where(F.col("is_object") & F.col("start").isNotNull() & F.col("p").isNotNull() & F.col("t").isNotNull())
@@ -155,7 +155,7 @@ def weather_backlog(requests: DataFrame, daily: DataFrame, lat: str = "latitude"
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Stored responses per (service, kind) and the day rows each kind yields."""
     once = responses.dropDuplicates(["fetch_id"])
-    v = strict_json(F.col("body"))
+    v = F.col("_v")
     arrays_ok = (
         (json_type(v) == "object")
         & _daily_array(v, "precipitation_sum").isNotNull()
@@ -168,7 +168,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
         .when(~arrays_ok, "no_daily")
         .otherwise("daily")
     )
-    per_response = once.select("fetch_id", "service", kind.alias("kind"))
+    per_response = once.withColumn("_v", strict_json(F.col("body"))).select("fetch_id", "service", kind.alias("kind"))
     days = response_positions(once).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("days"))
     return (
         per_response.join(days, "fetch_id", "left")

@@ -240,8 +240,8 @@ def start_invoice_extraction(spark: SparkSession, source: str, docs: DataFrame,
     path = f"{out}/records"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        outcome, records = inv.parse_answer(F.col("answer"))
-        parsed = batch.join(texts, "doc_id", "left").select(
+        outcome, records = inv.parse_answer(F.col("answer"), F.col("_v"))
+        parsed = inv.with_parsed_answer(batch.join(texts, "doc_id", "left")).select(
             "doc_id", "reply_id",
             F.when(~inv.has_document() | F.col("document").isNull(), "no_document").otherwise(outcome).alias("outcome"),
             records.alias("records"),
