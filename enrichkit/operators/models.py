@@ -73,10 +73,19 @@ def cancellation_risk(current: DataFrame, daily_weather: DataFrame) -> DataFrame
     )
 
 
-def delay_forecast(current: DataFrame) -> DataFrame:
-    """Gradient-boosted-tree forecast of departure delay in minutes for each flight."""
+def delay_forecast(current: DataFrame, min_leaf: int = 200) -> DataFrame:
+    """Gradient-boosted-tree forecast of departure delay in minutes for each flight.
+
+    Delays are heavy-tailed, so the trees are kept shallow, every leaf must
+    hold at least ``min_leaf`` training flights and each step is damped: a
+    split has to be backed by many flights before it moves a forecast, which
+    keeps the model from fitting a handful of extreme delays.
+    """
     data = time_split(flight_features(current))
-    gbt = GBTRegressor(featuresCol="features", labelCol="departure_delay_min", maxIter=30, maxDepth=5, seed=7)
+    gbt = GBTRegressor(
+        featuresCol="features", labelCol="departure_delay_min", maxIter=20, maxDepth=3, stepSize=0.1,
+        minInstancesPerNode=min_leaf, subsamplingRate=0.8, seed=7,
+    )
     train = data.where((F.col("split") == "train") & F.col("departure_delay_min").isNotNull())
     model = Pipeline(stages=_encoders(["hour", "weekday", "month"]) + [gbt]).fit(train)
     return model.transform(data).select(

@@ -34,11 +34,15 @@ Transport = Callable[[str], tuple]
 
 
 def code_url(template: str, code: Column) -> Column:
-    return F.format_string(template, F.url_encode(code))
+    """The service URL for a postal code; NULL for a NULL code, so that it is never sent."""
+    return F.when(code.isNotNull(), F.format_string(template, F.url_encode(code)))
 
 
 def weather_url(template: str, lat: Column, lon: Column, start: Column, end: Column) -> Column:
-    return F.format_string(template, lat.cast("string"), lon.cast("string"), F.url_encode(start), F.url_encode(end))
+    """The weather URL for a place and date range; NULL when any part is NULL."""
+    parts = [lat.cast("string"), lon.cast("string"), F.url_encode(start), F.url_encode(end)]
+    known = parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull() & parts[3].isNotNull()
+    return F.when(known, F.format_string(template, *parts))
 
 
 def fetch_responses(keys: DataFrame, url: Column, transport: Transport, partitions: int | None = None) -> DataFrame:

@@ -136,13 +136,16 @@ def export_disrupted_flights(spark: SparkSession, base_dir: str, out_dir: str |
     """Write disrupted current flights of both markets partitioned by market and day; return what was written.
 
     Dynamic partition overwrite replaces only the (market, day) partitions
-    this run writes.  Without ``out_dir`` a fresh folder under the session's
-    checkpoint root is used.
+    this run writes.  Rows are clustered by (market, day) with a rebalance,
+    so each folder gets few files, while adaptive execution splits a day
+    that holds far more rows than the others across several tasks.
+    Without ``out_dir`` a fresh folder under the session's checkpoint root
+    is used.
     """
     out = out_dir or run_folder(spark, "disrupted_flights_export")
     rows = flight_stats.disrupted_for_export(current_flights_both(spark, base_dir))
     (
-        rows.repartition("market", "day")
+        rows.hint("rebalance", "market", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("market", "day")
