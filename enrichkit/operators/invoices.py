@@ -182,7 +182,7 @@ def buyer_counts(extracted_with_docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.count_distinct(F.trim("nome")).alias("names"),
+        F.count_distinct(trim_ws(F.col("nome"))).alias("names"),
     )
 
 
