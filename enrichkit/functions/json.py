@@ -61,9 +61,12 @@ def json_type(v: Column) -> Column:
     return F.when(v.isNotNull(), F.coalesce(F.element_at(names, word), F.lit("other")))
 
 
-def is_falsy(v: Column) -> Column:
-    """True for JSON null, false, 0, "", {} and [] -- an empty answer."""
-    t = json_type(v)
+def is_falsy(v: Column, t: Column | None = None) -> Column:
+    """True for JSON null, false, 0, "", {} and [] -- an empty answer.
+
+    ``t`` is ``json_type(v)`` when the caller has already computed it.
+    """
+    t = json_type(v) if t is None else t
     return (
         (t == "null")
         | ((t == "boolean") & ~F.try_variant_get(v, "$", "boolean"))

@@ -31,17 +31,18 @@ MEXICO_CITY = (19.432608, -99.133209)
 LOOKUP_COLUMNS = ["latitude", "longitude", "outcome", "fetch_id", "responses"]
 
 
-def _classify(status: Column, v: Column, point: tuple[Column, Column], miss_extra: Column | None = None) -> Column:
+def _outcome(miss_extra: bool) -> Column:
+    """hit, miss or error from the staged columns of :func:`_with_outcome`."""
     outcome = (
-        F.when(status.isNull(), "error")
-        .when(status != 200, "miss")
-        .when(v.isNull(), "error")
-        .when(is_falsy(v), "miss")
+        F.when(F.col("status").isNull(), "error")
+        .when(F.col("status") != 200, "miss")
+        .when(F.col("_v").isNull(), "error")
+        .when(F.col("_falsy"), "miss")
     )
-    if miss_extra is not None:
-        outcome = outcome.when(miss_extra, "miss")
-    lat, lon = point
-    return outcome.when((json_type(v) == "object") & lat.isNotNull() & lon.isNotNull(), "hit").otherwise("error")
+    if miss_extra:
+        outcome = outcome.when(F.col("_miss"), "miss")
+    hit = (F.col("_t") == "object") & F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
+    return outcome.when(hit, "hit").otherwise("error")
 
 
 def classify_cep_responses(responses: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def classify_mx_responses(responses: DataFrame) -> DataFrame:
     places = field(v, "places")
     first = F.try_variant_get(v, "$.places[0]", "variant")
     lat, lon = number_or_decimal_text(field(first, "latitude")), number_or_decimal_text(field(first, "longitude"))
-    no_places = (json_type(v) == "object") & (
+    no_places = (F.col("_t") == "object") & (
         places.isNull() | ((json_type(places) == "array") & (F.size(F.try_variant_get(places, "$", "array<variant>")) == 0))
     )
     return _with_outcome(_parsed(responses).withColumn("code", mx_code("postalcode")), lat, lon, no_places)
@@ -73,14 +74,22 @@ def _parsed(responses: DataFrame) -> DataFrame:
 
 
 def _with_outcome(df: DataFrame, lat: Column, lon: Column, miss_extra: Column | None) -> DataFrame:
-    outcome = _classify(F.col("status"), F.col("_v"), (lat, lon), miss_extra)
-    return (
-        df.withColumn("_lat", lat)
+    # Each input of the outcome is staged in its own column, so that the JSON
+    # type, the emptiness test and the coordinates are computed once per row
+    # even though the outcome's branches refer to them several times.
+    staged = (
+        df.withColumn("_t", json_type(F.col("_v")))
+        .withColumn("_falsy", is_falsy(F.col("_v"), F.col("_t")))
+        .withColumn("_lat", lat)
         .withColumn("_lon", lon)
-        .withColumn("outcome", outcome)
+    )
+    if miss_extra is not None:
+        staged = staged.withColumn("_miss", miss_extra)
+    return (
+        staged.withColumn("outcome", _outcome(miss_extra is not None))
         .withColumn("latitude", F.when(F.col("outcome") == "hit", F.col("_lat")))
         .withColumn("longitude", F.when(F.col("outcome") == "hit", F.col("_lon")))
-        .drop("_lat", "_lon", "_v")
+        .drop("_t", "_falsy", "_lat", "_lon", "_miss", "_v")
     )
 
 

@@ -12,10 +12,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count is taken first, so the hint rests on a measured size; a larger
-    side is left to a shuffle join, where adaptive execution can still split
-    skewed partitions.
+    The side is first written to the session's checkpoint folder, so it is
+    computed once: the count that decides the hint and the join both read
+    the written rows instead of building the side (often an aggregate over
+    every stored response) twice.  A side above ``max_rows`` is left to a
+    shuffle join, where adaptive execution can still split skewed
+    partitions.
     """
+    df = df.checkpoint()
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
