@@ -88,7 +88,8 @@ def answer_flight_searches(spark: SparkSession, base_dir: str) -> DataFrame:
     results = []
     for market in MARKET_TABLES:
         valid = flights.valid_searches(searches.where(F.col("market") == market))
-        results.append(flights.search_flights(current_flights(spark, base_dir, market), valid))
+        feed = read_table(spark, base_dir, MARKET_TABLES[market])
+        results.append(flights.search_flights(cur.current_flights(feed), valid, span_source=feed))
     return results[0].unionByName(results[1])
 
 
