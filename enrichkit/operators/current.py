@@ -101,24 +101,66 @@ def merge_current(current: DataFrame, new_versions: DataFrame) -> DataFrame:
     return agg.select(*KEY, *[F.col("v." + c).alias(c) for c in VERSION_COLUMNS], "versions")
 
 
-def flight_history(feed: DataFrame) -> DataFrame:
+def flight_history(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Every version of every flight with its validity interval.
 
     Versions of a key are ordered by (registrado_em, registro_id); each is
     valid from its own registration until the next version's, the last one
     being current.  Redelivered records are removed first; the removal
     combines copies map-side, so a record delivered many times costs little.
+
+    A window over the whole flight key would sort all versions of a flight
+    in one task.  Instead the versions are split into buckets of
+    ``bucket_seconds`` of registration time, which keeps their order:
+    numbering and the next version are computed within each (key, bucket),
+    and a table with one row per (key, bucket) -- its version count and its
+    first registration -- supplies the versions of earlier buckets and the
+    start of the next bucket.  A flight with very many versions is thereby
+    spread over its buckets, and only the small bucket table is ordered per
+    key.
     """
-    w = Window.partitionBy(*KEY).orderBy("registrado_em", "registro_id")
-    versions = keyed_versions(feed).dropDuplicates(["registro_id"])
-    return versions.select(
+    width = int(bucket_seconds) * 1_000_000
+    versions = (
+        keyed_versions(feed)
+        .dropDuplicates(["registro_id"])
+        .withColumn("_bucket", F.floor(F.unix_micros("registrado_em") / F.lit(width)))
+    )
+    in_bucket = Window.partitionBy(*KEY, "_bucket").orderBy("registrado_em", "registro_id")
+    ranked = versions.select(
         *KEY,
-        F.row_number().over(w).alias("version_no"),
+        "_bucket",
+        F.row_number().over(in_bucket).alias("_rn"),
         "registro_id",
         "situacao_voo",
         "partida_real",
         "chegada_real",
         F.col("registrado_em").alias("valid_from"),
-        F.lead("registrado_em").over(w).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        F.lead("registrado_em").over(in_bucket).alias("_next_in_bucket"),
+    )
+    # The ranked rows feed both the bucket table and the final join; writing
+    # them once to the checkpoint folder keeps the deduplication and the
+    # window from running twice.
+    ranked = ranked.checkpoint()
+    buckets = ranked.groupBy(*KEY, "_bucket").agg(
+        F.max("_rn").alias("_n"), F.min("valid_from").alias("_first")
+    )
+    by_bucket = Window.partitionBy(*KEY).orderBy("_bucket")
+    buckets = buckets.select(
+        *KEY,
+        "_bucket",
+        F.coalesce(F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_bucket).alias("_next_bucket_first"),
+    )
+    joined = ranked.join(buckets, [*KEY, "_bucket"])
+    valid_to = F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_first"))
+    return joined.select(
+        *KEY,
+        (F.col("_before") + F.col("_rn")).cast("int").alias("version_no"),
+        "registro_id",
+        "situacao_voo",
+        "partida_real",
+        "chegada_real",
+        "valid_from",
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )

@@ -118,6 +118,24 @@ def test_history_intervals(spark):
     assert [r.is_current for r in h] == [False, False, True]
 
 
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600, 10**9])
+def test_history_is_the_same_for_any_bucket_width(spark, bucket_seconds):
+    offsets = [0, 0, 5, 61, 61, 3600, 3601, 7300, 90000, 90000, 90001]
+    rows = [flight(i + 1, reg=REG + dt.timedelta(seconds=o)) for i, o in enumerate(offsets)]
+    rows += [flight(50, number="200", reg=REG), flight(51, number="200", reg=REG - dt.timedelta(days=3))]
+    rows += [rows[3]]                                       # a redelivered copy
+    got = sorted(tuple(r) for r in cur.flight_history(flights_df(spark, rows), bucket_seconds).select(
+        "numero_voo", "version_no", "registro_id", "valid_from", "valid_to", "is_current").collect())
+    expected = []
+    for number in ("100", "200"):
+        vs = sorted({(r[14], r[0]) for r in rows if r[3].strip() == number})
+        for i, (reg, rid) in enumerate(vs):
+            nxt = vs[i + 1][0] if i + 1 < len(vs) else None
+            expected.append((number, i + 1, rid, reg, nxt, nxt is None))
+    norm = [(a, b, c, d.astimezone(dt.timezone.utc), e and e.astimezone(dt.timezone.utc), f) for a, b, c, d, e, f in got]
+    assert sorted(norm) == sorted(expected)
+
+
 # -- strict parsing --------------------------------------------------------------
 
 @pytest.mark.parametrize("text,kind", [
