@@ -5,7 +5,7 @@ temporary SQL functions over them:
 
 * ``get_delayed_or_cancelled_flights(start, end, origin, destination)`` and
   ``get_delayed_or_cancelled_flights_mx(...)``: table functions returning
-  the thirteen flight columns (the reference search);
+  the thirteen flight columns (the disrupted-flight search);
 * ``search_current_flights(start, end, origin, destination)``: the same
   search over the current Brazilian flights;
 * ``get_coordinates_from_cep(cep)`` and ``get_coordinates_from_postalcode(code)``:
