@@ -35,6 +35,15 @@ VERSION_COLUMNS = [
 
 CURRENT_COLUMNS = KEY + VERSION_COLUMNS + ["versions"]
 
+# The stored columns that reports over current flights read: what keying and
+# choosing a version needs, plus route, status and times.  Selecting them
+# before :func:`current_flights` lets the scan skip the descriptive texts.
+REPORT_COLUMNS = [
+    "registro_id", "sigla_icao_empresa_aerea", "numero_voo", "partida_prevista", "registrado_em",
+    "sigla_icao_aeroporto_origem", "sigla_icao_aeroporto_destino", "partida_real", "chegada_prevista",
+    "chegada_real", "situacao_voo",
+]
+
 
 def is_usable() -> Column:
     """A record can be keyed: it has a scheduled departure and a flight number."""
@@ -66,10 +75,11 @@ def keyed_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def _latest_first() -> Column:
+def _latest_first(columns: list[str] | None = None) -> Column:
     """A struct ordered by (registrado_em, registro_id) that carries the version's columns."""
     return F.struct(
-        F.col("registrado_em").alias("_at"), F.col("registro_id").alias("_id"), *[F.col(c) for c in VERSION_COLUMNS]
+        F.col("registrado_em").alias("_at"), F.col("registro_id").alias("_id"),
+        *[F.col(c) for c in (VERSION_COLUMNS if columns is None else columns)],
     )
 
 
@@ -80,11 +90,15 @@ def current_flights(feed: DataFrame) -> DataFrame:
     registro_id) picks the latest version and combines map-side, so a flight
     with very many versions is reduced before the shuffle; redelivered copies
     share a ``registro_id`` and are counted once by the distinct count.
+
+    Only the version columns present in ``feed`` are carried, so a caller
+    that needs a few columns selects them first and the scan reads no more.
     """
+    carried = [c for c in VERSION_COLUMNS if c in feed.columns]
     agg = keyed_versions(feed).groupBy(*KEY).agg(
-        F.max(_latest_first()).alias("v"), F.count_distinct("registro_id").alias("versions")
+        F.max(_latest_first(carried)).alias("v"), F.count_distinct("registro_id").alias("versions")
     )
-    return agg.select(*KEY, *[F.col("v." + c).alias(c) for c in VERSION_COLUMNS], "versions")
+    return agg.select(*KEY, *[F.col("v." + c).alias(c) for c in carried], "versions")
 
 
 def merge_current(current: DataFrame, new_versions: DataFrame) -> DataFrame:

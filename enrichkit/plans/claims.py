@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.dates import strict_date
 from enrichkit.functions.flights import airport, disruption_kind, is_disrupted
+from enrichkit.operators import current as cur
 from enrichkit.plans.flights import current_flights_both
 from enrichkit.plans.invoices import invoice_products
 from enrichkit.plans.places import enrich_customer_requests
@@ -39,7 +40,8 @@ def match_requests(requests: DataFrame, current: DataFrame) -> DataFrame:
 
 def request_flight_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Disrupted flights (both markets) matching each request's route and travel day."""
-    return match_requests(read_table(spark, base_dir, "customer_requests"), current_flights_both(spark, base_dir))
+    current = current_flights_both(spark, base_dir, cur.REPORT_COLUMNS)
+    return match_requests(read_table(spark, base_dir, "customer_requests"), current)
 
 
 def claim_evidence(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from enrichkit.operators import current as cur
 from enrichkit.operators import flight_stats, routes
 from enrichkit.plans.flights import current_flights, current_flights_both
 
 
-def _br(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_flights(spark, base_dir, "br")
+def _br(spark: SparkSession, base_dir: str, *extra: str) -> DataFrame:
+    # Reports read only the columns they use (plus any ``extra``) from the feed.
+    return current_flights(spark, base_dir, "br", cur.REPORT_COLUMNS + list(extra))
 
 
 def disruption_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,16 +51,16 @@ def flight_delay_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cancellation_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flight_stats.cancellation_reasons(_br(spark, base_dir))
+    return flight_stats.cancellation_reasons(_br(spark, base_dir, "justificativa"))
 
 
 def cross_market_daily_disruptions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flight_stats.daily_market_disruptions(current_flights_both(spark, base_dir))
+    return flight_stats.daily_market_disruptions(current_flights_both(spark, base_dir, cur.REPORT_COLUMNS))
 
 
 def route_reachability(spark: SparkSession, base_dir: str, start: str = "SBGR", first_day: str = "2024-01-01", last_day: str = "2024-01-31") -> DataFrame:
     """Fewest legs from ``start`` over routes flown (not cancelled) in the given days, both markets."""
-    edges = routes.flown_edges(current_flights_both(spark, base_dir), first_day, last_day)
+    edges = routes.flown_edges(current_flights_both(spark, base_dir, cur.REPORT_COLUMNS), first_day, last_day)
     return routes.reachability(edges, start)
 
 

@@ -42,15 +42,20 @@ def disrupted_flights_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return flights.disrupted_flights_batch(read_table(spark, base_dir, "flights_br"), searches)
 
 
-def current_flights(spark: SparkSession, base_dir: str, market: str) -> DataFrame:
-    """The current-flights table of one market, built from its whole feed."""
-    return cur.current_flights(read_table(spark, base_dir, MARKET_TABLES[market]))
+def current_flights(spark: SparkSession, base_dir: str, market: str, columns: list[str] | None = None) -> DataFrame:
+    """The current-flights table of one market, built from its whole feed.
+
+    With ``columns`` only those stored columns are read and carried, for
+    reports that need a few of them (see ``REPORT_COLUMNS``).
+    """
+    feed = read_table(spark, base_dir, MARKET_TABLES[market])
+    return cur.current_flights(feed if columns is None else feed.select(*columns))
 
 
-def current_flights_both(spark: SparkSession, base_dir: str) -> DataFrame:
+def current_flights_both(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Current flights of both markets with a ``market`` column."""
-    return current_flights(spark, base_dir, "br").withColumn("market", F.lit("br")).unionByName(
-        current_flights(spark, base_dir, "mx").withColumn("market", F.lit("mx"))
+    return current_flights(spark, base_dir, "br", columns).withColumn("market", F.lit("br")).unionByName(
+        current_flights(spark, base_dir, "mx", columns).withColumn("market", F.lit("mx"))
     )
 
 
@@ -144,7 +149,7 @@ def export_disrupted_flights(spark: SparkSession, base_dir: str, out_dir: str |
     is used.
     """
     out = out_dir or run_folder(spark, "disrupted_flights_export")
-    rows = flight_stats.disrupted_for_export(current_flights_both(spark, base_dir))
+    rows = flight_stats.disrupted_for_export(current_flights_both(spark, base_dir, cur.REPORT_COLUMNS))
     (
         rows.hint("rebalance", "market", "day")
         .write.mode("overwrite")
