@@ -171,6 +171,21 @@ def test_approx_distinct_ceps_within_two_percent(spark, data_root):
     assert abs(est - exact) <= 0.02 * exact
 
 
+def test_approx_distinct_buyers_within_two_percent_per_month(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    est = {r.month: r.buyers for r in invoices.approx_distinct_buyers(spark, base).collect()}
+    rows = invoices.extract_invoices(spark, base).join(spark.read.parquet(f"{base}/invoice_docs.parquet"), "doc_id")
+    exact = {}
+    for r in rows.select("cpf", "received_at").collect():
+        digits = "".join(ch for ch in (r.cpf or "") if ch.isdigit())
+        if len(digits) == 11:
+            month = r.received_at.astimezone(dt.timezone.utc).date().replace(day=1)
+            exact.setdefault(month, set()).add(digits)
+    assert set(est) == set(exact) and exact
+    for month, cpfs in exact.items():
+        assert abs(est[month] - len(cpfs)) <= 0.02 * len(cpfs), month
+
+
 def test_frequent_products_match_exact_counts(spark, data_root):
     base = f"{data_root}/sf0.01"
     names = Counter(
