@@ -178,3 +178,30 @@ def flight_history(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def status_changes(feed: DataFrame) -> DataFrame:
+    """Per airline: flights, versions, flights whose status ever changed, and status changes.
+
+    A change is a pair of consecutive versions of a flight whose statuses,
+    upper-cased and trimmed, differ (a NULL status differs from any text).
+    Each version is paired with the one before it by an equi-join on the
+    flight key and version number, so a flight with very many versions is
+    spread over its version numbers instead of one window task.
+    """
+    status = F.upper(F.trim(F.col("situacao_voo")))
+    history = flight_history(feed).select(*KEY, "version_no", status.alias("status"))
+    before = history.select(*KEY, (F.col("version_no") + 1).alias("version_no"), F.col("status").alias("prev"))
+    changed = (
+        history.join(before, [*KEY, "version_no"])
+        .where(~F.col("status").eqNullSafe(F.col("prev")))
+        .groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("changes"))
+    )
+    per_flight = history.groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions")).join(changed, KEY, "left")
+    return per_flight.groupBy("airline_code").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("versions").alias("versions"),
+        F.count("changes").alias("flights_changed"),
+        F.coalesce(F.sum("changes"), F.lit(0)).cast("bigint").alias("status_changes"),
+    )

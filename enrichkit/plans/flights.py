@@ -128,6 +128,12 @@ def flight_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return cur.flight_history(read_table(spark, base_dir, "flights_br"))
 
 
+def flight_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per airline: how many Brazilian flights changed status between versions, and how often."""
+    feed = read_table(spark, base_dir, "flights_br").select(*cur.REPORT_COLUMNS)
+    return cur.status_changes(feed)
+
+
 def late_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Brazilian feed records registered more than a day after scheduled arrival (UTC-3)."""
     return flight_stats.late_records(read_table(spark, base_dir, "flights_br"))

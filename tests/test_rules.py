@@ -136,6 +136,19 @@ def test_history_is_the_same_for_any_bucket_width(spark, bucket_seconds):
     assert sorted(norm) == sorted(expected)
 
 
+def test_status_changes_count_consecutive_differences(spark):
+    t = [REG + dt.timedelta(hours=h) for h in range(5)]
+    rows = [
+        flight(1, status="PREVISTO", reg=t[0]), flight(2, status=" previsto ", reg=t[1]),   # same status
+        flight(3, status=None, reg=t[2]), flight(4, status="CANCELADO", reg=t[3]),         # two changes
+        flight(4, status="CANCELADO", reg=t[3]),                                            # redelivered copy
+        flight(5, status="REALIZADO", number="200", reg=t[0]),                              # one version only
+        flight(6, status="REALIZADO", airline="zz9", reg=t[0]), flight(7, status="ATRASADO", airline="zz9", reg=t[1]),
+    ]
+    got = {r.airline_code: tuple(r)[1:] for r in cur.status_changes(flights_df(spark, rows)).collect()}
+    assert got == {"AB1": (2, 5, 1, 2), "ZZ9": (1, 2, 1, 1)}
+
+
 # -- strict parsing --------------------------------------------------------------
 
 @pytest.mark.parametrize("text,kind", [
