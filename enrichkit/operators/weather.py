@@ -187,3 +187,58 @@ def rain_summary(daily: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
+
+
+def range_summary(df: DataFrame, daily: DataFrame, service: str = "history", lat: str = "latitude", lon: str = "longitude",
+                  start: str = "range_start", end: str = "range_end") -> DataFrame:
+    """Weather over each row's whole date range: range days, covered days, rainy days, hottest and total rain.
+
+    A range is valid when both bounds are real dates and the end is not
+    before the start; range_days counts its days (0 when invalid).  Covered
+    days are those with a stored row at the row's rounded coordinates.  The
+    range is expanded into days only within the span the stored rows cover,
+    so an open-ended range stays bounded; each expanded day matches at most
+    one stored row on (coordinates, day), and the result is aggregated back
+    per row.  status is 'invalid_range', 'none', 'partial' or 'full'.
+    """
+    table = daily_by_point(daily, service)
+    span = table.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
+    s, e = strict_date(start), strict_date(end)
+    valid = s.isNotNull() & e.isNotNull() & (e >= s)
+    rows = df.select(
+        "request_id",
+        F.when(valid, F.datediff(e, s) + 1).otherwise(0).alias("range_days"),
+        coord_e7(lat).alias("_k_lat"), coord_e7(lon).alias("_k_lon"),
+        F.when(valid, s).alias("_s"), F.when(valid, e).alias("_e"),
+    )
+    if span is None or span["lo"] is None:
+        days = rows.withColumn("_day", F.lit(None).cast("date"))
+    else:
+        lo = F.greatest(F.col("_s"), F.lit(span["lo"]))
+        hi = F.least(F.col("_e"), F.lit(span["hi"]))
+        # greatest and least skip NULLs, so the bounds themselves are tested.
+        inside = (
+            F.col("_s").isNotNull() & F.col("_k_lat").isNotNull() & F.col("_k_lon").isNotNull() & (lo <= hi)
+        )
+        days = rows.withColumn("_day", F.explode_outer(F.when(inside, F.sequence(lo, hi))))
+    joined = days.join(
+        broadcast_if_small(table.withColumnRenamed("_day", "_day_t")),
+        (F.col("_k_lat") == F.col("_lat_e7")) & (F.col("_k_lon") == F.col("_lon_e7")) & (F.col("_day") == F.col("_day_t")),
+        "left",
+    )
+    summary = joined.groupBy("request_id", "range_days").agg(
+        F.count("_w").alias("covered_days"),
+        F.count(F.when(F.col("_w.precipitation") == "yes", 1)).alias("rainy_days"),
+        F.max("_w.temperature_in_celsius").alias("max_temperature"),
+        F.sum("_w.precipitation_mm").alias("total_precipitation_mm"),
+    )
+    status = (
+        F.when(F.col("range_days") == 0, "invalid_range")
+        .when(F.col("covered_days") == 0, "none")
+        .when(F.col("covered_days") < F.col("range_days"), "partial")
+        .otherwise("full")
+    )
+    return summary.select(
+        "request_id", F.col("range_days").cast("int").alias("range_days"), "covered_days", "rainy_days",
+        "max_temperature", "total_precipitation_mm", status.alias("status"),
+    )

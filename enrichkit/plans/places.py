@@ -142,6 +142,11 @@ def historical_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("request_id", "day", *_WEATHER)
 
 
+def historical_weather_range_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History weather over each request's whole range, beside the first-day-only lookup."""
+    return wx.range_summary(_requests(spark, base_dir), daily_weather(spark, base_dir), "history")
+
+
 def weather_by_postal_code(spark: SparkSession, base_dir: str) -> DataFrame:
     """Geocode the Mexican postal code, then add forecast weather at that point."""
     placed = geo.geocode_postal_mx(_requests(spark, base_dir), mx_lookup(spark, base_dir), on_miss="default")

@@ -268,6 +268,28 @@ ANSWERS = {
 }
 
 
+def test_range_summary_bounds(spark):
+    d0 = dt.date(2024, 1, 10)
+    daily = spark.createDataFrame(
+        [("history", -23.5, -46.6, d0 + dt.timedelta(days=i), 20.0 + i, float(i % 2), "yes" if i % 2 else "no", 1)
+         for i in range(3)],
+        "service string, latitude double, longitude double, day date, temperature_in_celsius double, "
+        "precipitation_mm double, precipitation string, fetch_id long",
+    )
+    requests = spark.createDataFrame([
+        (1, -23.5, -46.6, "2024-01-09", "2024-01-11"),   # partly covered
+        (2, -23.5, -46.6, "2024-01-10", "9999-12-31"),   # open-ended: bounded by the stored days
+        (3, -23.5, -46.6, "2024-01-12", "2024-01-10"),   # inverted
+        (4, None, -46.6, "2024-01-10", "2024-01-12"),    # no coordinates
+    ], "request_id long, latitude double, longitude double, range_start string, range_end string")
+    got = {r.request_id: (r.range_days, r.covered_days, r.rainy_days, r.max_temperature, r.status)
+           for r in wx.range_summary(requests, daily).collect()}
+    assert got[1] == (3, 2, 1, 21.0, "partial")
+    assert got[2][1:] == (3, 1, 22.0, "partial") and got[2][0] > 2_900_000
+    assert got[3] == (0, 0, 0, None, "invalid_range")
+    assert got[4] == (3, 0, 0, None, "none")
+
+
 def test_answer_parsing_table(spark):
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     docs = spark.createDataFrame([(k, t, f"f{k}", f"Documento {k}") for k in ANSWERS] + [(100, t, "empty", ""), (101, t, "nodoc", None), (102, t, "noreply", "x")],
