@@ -98,6 +98,37 @@ def answer_flight_searches(spark: SparkSession, base_dir: str) -> DataFrame:
     return results[0].unionByName(results[1])
 
 
+def search_answer_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted logged search: its result count, the newest flight record behind the answer and that record's age.
+
+    record_age_minutes is the time from the newest answering record's
+    registration to the search; NULL when the search returned nothing.
+    Only the registration time of answering flights is carried through the
+    search join.
+    """
+    searches = _searches(spark, base_dir).withColumn("reason", flights.rejection_reason()).where(F.col("reason").isNull())
+    results = []
+    for market in MARKET_TABLES:
+        valid = flights.valid_searches(searches.where(F.col("market") == market))
+        feed = read_table(spark, base_dir, MARKET_TABLES[market]).select(*cur.REPORT_COLUMNS)
+        results.append(
+            flights.search_flights(cur.current_flights(feed), valid, output_columns=["registrado_em"], span_source=feed)
+        )
+    per_search = results[0].unionByName(results[1]).groupBy("search_id").agg(
+        F.count(F.lit(1)).alias("results"), F.max("registrado_em").alias("newest_record_at")
+    )
+    age = (F.unix_micros("called_at") - F.unix_micros("newest_record_at")) / F.lit(60_000_000.0)
+    return (
+        flights.valid_searches(searches)
+        .select("search_id", "market", "called_at")
+        .join(per_search, "search_id", "left")
+        .select(
+            "search_id", "market", F.coalesce("results", F.lit(0)).cast("bigint").alias("results"),
+            "newest_record_at", age.alias("record_age_minutes"),
+        )
+    )
+
+
 def rejected_flight_searches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logged searches that cannot be answered, with the reason."""
     return flights.rejected_searches(_searches(spark, base_dir))
