@@ -8,6 +8,7 @@ with an exact computation over the smallest stored tables.
 import datetime as dt
 import math
 import os
+import re
 import unicodedata
 import zlib
 from collections import Counter, deque
@@ -42,6 +43,16 @@ def test_flight_search_is_one_scan_without_shuffle(spark, data_root):
     assert "PushedFilters" in plan and "IsNotNull(partida_prevista)" in plan
 
 
+def test_reports_read_only_the_columns_they_use(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    for job in (flight_reports.disruption_by_route, flight_reports.connection_counts, flight_reports.daily_disruption_series):
+        plan = _plan(job(spark, base))
+        schemas = [part.split("]")[0] for part in plan.split("ReadSchema: ")[1:]]
+        fields = [set(re.findall(r"[<,](\w+):", rs)) for rs in schemas]
+        unused = {"empresa_aerea", "desc_aeroporto_origem", "desc_aeroporto_destino", "justificativa"}
+        assert fields and all(not (f & unused) for f in fields), job.__name__
+
+
 def test_only_remote_steps_run_python(spark, data_root):
     base = f"{data_root}/sf0.001"
     jobs = [
