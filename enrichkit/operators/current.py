@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichkit.functions.flights import airline_code
+from enrichkit.session import stored
 
 KEY = ["airline_code", "numero_voo", "partida_prevista"]
 
@@ -152,9 +153,9 @@ def flight_history(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         F.lead("registrado_em").over(in_bucket).alias("_next_in_bucket"),
     )
     # The ranked rows feed both the bucket table and the final join; writing
-    # them once to the checkpoint folder keeps the deduplication and the
+    # them once to the shared folder keeps the deduplication and the
     # window from running twice.
-    ranked = ranked.checkpoint()
+    ranked = stored(ranked, "ranked-versions")
     buckets = ranked.groupBy(*KEY, "_bucket").agg(
         F.max("_rn").alias("_n"), F.min("valid_from").alias("_first")
     )

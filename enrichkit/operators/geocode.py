@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.codes import cep_norm, mx_code
 from enrichkit.functions.json import field, is_falsy, json_type, number_or_decimal_text, strict_json
-from enrichkit.operators.joins import broadcast_if_small
+from enrichkit.session import stored
 
 # Fallback points used when a code is unknown: central São Paulo for
 # Brazilian CEPs and Mexico City for Mexican postal codes.
@@ -151,8 +151,8 @@ def geocode(
     ``default_point`` (or NULLs when it is None) with status ``miss``; an
     error gives NULL coordinates, or fails the job when ``on_error`` is
     ``"raise"`` -- only for rows that use the code.  The lookup has one row
-    per code, so no input row is multiplied; it is broadcast when measured
-    to be small, which also keeps a very frequent code from loading one task.
+    per code, so no input row is multiplied; it is written out first, so
+    Spark picks the join by its bytes.
     """
     if on_error not in ("null", "raise"):
         raise ValueError("on_error must be 'null' or 'raise'")
@@ -163,7 +163,7 @@ def geocode(
         F.col("outcome").alias("_outcome"),
     )
     joined = df.withColumn(code_name, code).join(
-        broadcast_if_small(table), F.col(code_name) == F.col("_code"), "left"
+        stored(table, "geocode-lookup"), F.col(code_name) == F.col("_code"), "left"
     )
     status = F.when(F.col("_outcome").isin("hit", "error"), F.col("_outcome")).otherwise("miss")
     if on_error == "raise":

@@ -1,27 +1,10 @@
-"""Join helpers that decide on broadcasting from a measured size."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a "small" side is shuffled instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The side is first written to the session's checkpoint folder, so it is
-    computed once: the count that decides the hint and the join both read
-    the written rows instead of building the side (often an aggregate over
-    every stored response) twice.  A side above ``max_rows`` is left to a
-    shuffle join, where adaptive execution can still split skewed
-    partitions.
-    """
-    df = df.checkpoint()
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def with_grand_total(df: DataFrame, col: str, alias: str) -> DataFrame:
     """Attach the sum of ``col`` over all rows as column ``alias``.

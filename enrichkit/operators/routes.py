@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.functions.flights import airport, is_cancelled, wall_micros
+from enrichkit.session import stored
 
 
 def flown_edges(current: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -27,27 +28,27 @@ def reachability(edges: DataFrame, start: str, max_legs: int | None = None) -> D
 
     Each round joins the newest frontier with the edge list and removes the
     airports already reached.  The number of rounds is the network's
-    eccentricity from ``start``; each frontier is checkpointed into the
-    session's checkpoint folder so the plan does not grow with the rounds.
+    eccentricity from ``start``; each frontier is written to the session's shared
+    folder, so no round computes an earlier one again.
     """
     spark = edges.sparkSession
-    edges = edges.select("src", "dst").distinct().checkpoint()
+    edges = stored(edges.select("src", "dst").distinct(), "route-edges")
     reached = spark.range(1).select(F.lit(start).alias("airport"), F.lit(0).alias("legs"))
     frontier = reached
     legs = 0
     while max_legs is None or legs < max_legs:
         legs += 1
-        step = (
+        step = stored(
             frontier.join(edges, frontier["airport"] == edges["src"])
             .select(F.col("dst").alias("airport"))
             .distinct()
             .join(reached, "airport", "left_anti")
-            .select("airport", F.lit(legs).alias("legs"))
-            .checkpoint()
+            .select("airport", F.lit(legs).alias("legs")),
+            "reached-airports",
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.unionByName(step)
         frontier = step
     return reached
 

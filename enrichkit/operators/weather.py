@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from enrichkit.functions.codes import coord_e7
 from enrichkit.functions.dates import strict_date
 from enrichkit.functions.json import json_type, strict_json
-from enrichkit.operators.joins import broadcast_if_small
+from enrichkit.session import stored
 
 # The made-up record returned when no weather is known, kept so that
 # downstream consumers see the same values as the per-call tool; the
@@ -110,7 +110,7 @@ def add_weather(df: DataFrame, daily: DataFrame, service: str, lat: str, lon: st
     table = daily_by_point(daily, service)
     keyed = df.withColumn(day_name, day).withColumn("_k_lat", coord_e7(lat)).withColumn("_k_lon", coord_e7(lon))
     joined = keyed.join(
-        broadcast_if_small(table),
+        stored(table, "daily-weather"),
         (F.col("_k_lat") == F.col("_lat_e7")) & (F.col("_k_lon") == F.col("_lon_e7")) & (F.col(day_name) == F.col("_day")),
         "left",
     )
@@ -201,7 +201,7 @@ def range_summary(df: DataFrame, daily: DataFrame, service: str = "history", lat
     one stored row on (coordinates, day), and the result is aggregated back
     per row.  status is 'invalid_range', 'none', 'partial' or 'full'.
     """
-    table = daily_by_point(daily, service)
+    table = stored(daily_by_point(daily, service), "daily-weather")
     span = table.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
     s, e = strict_date(start), strict_date(end)
     valid = s.isNotNull() & e.isNotNull() & (e >= s)
@@ -222,7 +222,7 @@ def range_summary(df: DataFrame, daily: DataFrame, service: str = "history", lat
         )
         days = rows.withColumn("_day", F.explode_outer(F.when(inside, F.sequence(lo, hi))))
     joined = days.join(
-        broadcast_if_small(table.withColumnRenamed("_day", "_day_t")),
+        table.withColumnRenamed("_day", "_day_t"),
         (F.col("_k_lat") == F.col("_lat_e7")) & (F.col("_k_lon") == F.col("_lon_e7")) & (F.col("_day") == F.col("_day_t")),
         "left",
     )

@@ -67,8 +67,7 @@ def test_malformed_bound_fails(spark):
         fl.disrupted_flights(df, "31/01/2024", "2024-02-01", "SBGR", "%").collect()
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [2_000_000, 0])
-def test_batch_equals_union_of_single_searches(spark, max_broadcast_rows):
+def test_batch_equals_union_of_single_searches(spark):
     rows = [flight(i, status="CANCELADO", dep=T0 + dt.timedelta(days=i % 9, hours=i % 5), origin=["SBGR", "sbgl", "MMUN"][i % 3])
             for i in range(60)] + [flight(99, status="CANCELADO", dep=T0)] * 2
     df = flights_df(spark, rows)
@@ -76,14 +75,16 @@ def test_batch_equals_union_of_single_searches(spark, max_broadcast_rows):
                 (3, "2024-01-15", "2024-01-11", "%", "%"), (4, "2024-01-01", "9999-12-31", "SBGR", "mmmx"),
                 (5, "2024-02-30", "2024-03-01", "%", "%"), (6, None, "2024-03-01", "%", "%"),
                 (7, "2024-01-10", "2024-01-20", "Sbgl", "MMMX"), (8, "2024-01-10", "2024-01-20", "SBG_", "MMMX"),
-                (9, "2024-01-10", "2024-01-20", None, "MMMX")]
+                (9, "2024-01-10", "2024-01-20", None, "MMMX"), (10, "2024-01-10", "2024-01-20", "SB\\GR", "MMMX"),
+                (11, "2024-01-10", "2024-01-20", "SBGR\\", "%")]
     s = spark.createDataFrame(searches, "search_id bigint, start_date string, end_date string, origem string, destino string")
-    batch = sorted(tuple(r) for r in fl.search_flights(df, fl.valid_searches(s), max_broadcast_rows=max_broadcast_rows).collect())
+    batch = sorted(tuple(r) for r in fl.search_flights(df, fl.valid_searches(s)).collect())
     single = []
-    for sid, a, b, o, d in searches[:4] + searches[6:8]:
+    for sid, a, b, o, d in searches[:4] + searches[6:8] + searches[9:]:
         single += [(sid, *r) for r in fl.disrupted_flights(df, a, b, o, d).collect()]
     assert batch == sorted(tuple(r) for r in single)
-    assert len(batch) > 0
+    # A backslash before an ordinary character stands for that character; at the end, for itself.
+    assert {r[0] for r in batch} == {1, 2, 4, 7, 8, 10}
 
 
 # -- current flights ---------------------------------------------------------------
