@@ -7,10 +7,12 @@ keeps what it has encoded and only hands new pieces to the tokenizer.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from itertools import chain
 
 import numpy as np
 
@@ -84,7 +86,7 @@ class PieceEncoder:
         if new:
             ids = self.encode(new)
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
+            flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
             self.flat, self.sizes = np.concatenate((self.flat, flat)), np.concatenate((self.sizes, sizes))
         return np.array(numbers, np.int64), np.array(counts, np.int64)
 
@@ -126,4 +128,37 @@ def piece_encoder(path: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceEncoder(lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    whole = lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    settings = json.loads(tokenizer.to_str())
+    splits = settings["pre_tokenizer"] or {}
+    plain = splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"] and not settings["normalizer"]
+    plain = plain and settings["model"]["type"] == "BPE" and not any(t["content"].isalpha() for t in settings["added_tokens"])
+    return PieceEncoder(_words_first(tokenizer.model, whole) if plain else whole)
+
+
+def _words_first(model, whole: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[list[int]]]:
+    """``whole`` for byte-level BPE, but a word of letters goes straight to the merges, which takes half the time.
+
+    Such a tokenizer splits texts between letters and the full stops or commas
+    after them, so these are encoded by themselves.
+    """
+    # Bytes that print stand for themselves, the others for the characters from 256 on.
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    shown = {b: b for b in prints} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*prints}))}
+    marks: dict[str, list[int]] = {"": []}
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        ids: list[list[int] | None] = []
+        for piece in pieces:
+            word = piece.rstrip(".,")
+            mark = piece[len(word) :]
+            if not word.removeprefix(" ").isalpha() or len(mark) > 3:
+                ids.append(None)
+                continue
+            if mark not in marks:
+                marks[mark] = whole([mark])[0]
+            ids.append([t.id for t in model.tokenize(word.encode().decode("latin-1").translate(shown))] + marks[mark])
+        rest = iter(whole([p for p, x in zip(pieces, ids, strict=True) if x is None]))
+        return [next(rest) if x is None else x for x in ids]
+
+    return encode
