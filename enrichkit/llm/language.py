@@ -94,9 +94,9 @@ def learn_profiles(labelled: DataFrame, grams: int = PROFILE_GRAMS, docs_per_lan
     many are used, picked by a hash of the text, so reruns agree.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count()
-    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < docs_per_language * 1_000_000
-    sample = labelled.join(sizes, "lang").where(picked).select("lang", "text")
+    sizes = labelled.groupBy("lang").count().collect()  # one row a language
+    shares = [F.when(F.col("lang") == r["lang"], docs_per_language / r["count"]) for r in sizes]
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.coalesce(*shares, F.lit(0.0)) * 1_000_000)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, Counter] = {}
