@@ -84,7 +84,7 @@ def delay_forecast(current: DataFrame, min_leaf: int = 200) -> DataFrame:
     data = time_split(flight_features(current))
     gbt = GBTRegressor(
         featuresCol="features", labelCol="departure_delay_min", maxIter=20, maxDepth=3, stepSize=0.1,
-        minInstancesPerNode=min_leaf, subsamplingRate=0.8, seed=7,
+        minInstancesPerNode=min_leaf, subsamplingRate=1.0, seed=7,
     )
     train = data.where((F.col("split") == "train") & F.col("departure_delay_min").isNotNull())
     model = Pipeline(stages=_encoders(["hour", "weekday", "month"]) + [gbt]).fit(train)

@@ -45,17 +45,21 @@ def weather_url(template: str, lat: Column, lon: Column, start: Column, end: Col
     return F.when(known, F.format_string(template, *parts))
 
 
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fetch_responses(keys: DataFrame, url: Column, transport: Transport, partitions: int | None = None) -> DataFrame:
     """One GET per distinct row of ``keys``: the key columns plus url, status, body and fetched_at.
 
     ``transport`` maps a URL to ``(status, body)`` and must time out on its
     own; an exception counts as a transport failure and gives NULL status and
     body.  NULL URLs (from NULL keys) are not sent.  The distinct keys are
-    spread over ``partitions`` tasks so that calls run in parallel.
+    spread over ``partitions`` tasks, or as many as the session's shuffles
+    have, so that calls run in parallel.
     """
     todo = keys.distinct().withColumn("url", url).where(F.col("url").isNotNull())
-    if partitions:
-        todo = todo.repartition(partitions)
+    todo = todo.repartition(partitions or _tasks(todo))
     schema = T.StructType(
         todo.schema.fields + [T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType())]
     )
@@ -106,8 +110,7 @@ def infer_answers(docs: DataFrame, model: Model, model_name: str = "caller-model
         .join(docs.select("doc_id", "document"), "doc_id")
         .select("text_sha256", prompt_for(F.col("document")).alias("prompt"))
     )
-    if partitions:
-        texts = texts.repartition(partitions)
+    texts = texts.repartition(partitions or _tasks(texts))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

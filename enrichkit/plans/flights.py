@@ -9,7 +9,7 @@ from enrichkit.functions.dates import strict_bound
 from enrichkit.functions.flights import is_cancelled
 from enrichkit.operators import current as cur
 from enrichkit.operators import flight_stats, flights
-from enrichkit.session import run_folder
+from enrichkit.session import run_folder, stored
 from enrichkit.sources import read_table
 
 MARKET_TABLES = {"br": "flights_br", "mx": "flights_mx"}
@@ -101,6 +101,7 @@ def answer_flight_searches(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_answer_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted logged search: its result count, the newest flight record behind the answer and that record's age.
 
+    Only records registered by the time of the search count.
     record_age_minutes is the time from the newest answering record's
     registration to the search; NULL when the search returned nothing.
     Only the registration time of answering flights is carried through the
@@ -114,9 +115,9 @@ def search_answer_latency(spark: SparkSession, base_dir: str) -> DataFrame:
         results.append(
             flights.search_flights(cur.current_flights(feed), valid, output_columns=["registrado_em"], span_source=feed)
         )
-    per_search = results[0].unionByName(results[1]).groupBy("search_id").agg(
-        F.count(F.lit(1)).alias("results"), F.max("registrado_em").alias("newest_record_at")
-    )
+    known = F.when(F.col("registrado_em") <= F.col("called_at"), F.col("registrado_em"))
+    answers = results[0].unionByName(results[1]).join(searches.select("search_id", "called_at"), "search_id")
+    per_search = answers.groupBy("search_id").agg(F.count(known).alias("results"), F.max(known).alias("newest_record_at"))
     age = (F.unix_micros("called_at") - F.unix_micros("newest_record_at")) / F.lit(60_000_000.0)
     return (
         flights.valid_searches(searches)
@@ -186,7 +187,7 @@ def export_disrupted_flights(spark: SparkSession, base_dir: str, out_dir: str |
     is used.
     """
     out = out_dir or run_folder(spark, "disrupted_flights_export")
-    rows = flight_stats.disrupted_for_export(current_flights_both(spark, base_dir, cur.REPORT_COLUMNS))
+    rows = stored(flight_stats.disrupted_for_export(current_flights_both(spark, base_dir, cur.REPORT_COLUMNS)), "export-rows")
     (
         rows.hint("rebalance", "market", "day")
         .write.mode("overwrite")
@@ -194,8 +195,7 @@ def export_disrupted_flights(spark: SparkSession, base_dir: str, out_dir: str |
         .partitionBy("market", "day")
         .parquet(out)
     )
-    written = spark.read.parquet(out)
-    return written.select(
+    return rows.select(
         "market", F.col("day").cast("date").alias("day"), "airline_code", "numero_voo", "partida_prevista",
         "sigla_icao_aeroporto_origem", "sigla_icao_aeroporto_destino", "kind",
     )

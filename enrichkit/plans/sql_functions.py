@@ -3,12 +3,12 @@
 :func:`register` creates temporary views over the stored tables and
 temporary SQL functions over them:
 
-* ``get_delayed_or_cancelled_flights(start, end, origin, destination)`` and
+* ``get_delayed_or_cancelled_flights(start_date, end_date, sigla_icao_aero_origem, sigla_icao_aero_destino)`` and
   ``get_delayed_or_cancelled_flights_mx(...)``: table functions returning
   the thirteen flight columns (the disrupted-flight search);
-* ``search_current_flights(start, end, origin, destination)``: the same
-  search over the current Brazilian flights;
-* ``get_coordinates_from_cep(cep)`` and ``get_coordinates_from_postalcode(code)``:
+* ``search_current_flights(...)`` and ``search_current_flights_mx(...)``: the
+  same search over the current flights;
+* ``get_coordinates_from_cep(cep)`` and ``get_coordinates_from_postalcode(postalcode)``:
   scalar functions returning ``STRUCT<latitude, longitude>`` from the lookups;
 * ``get_weather(latitude, longitude, day)`` and
   ``get_historical_weather(latitude, longitude, start, end)``: scalar
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from enrichkit.functions.flights import FLIGHT_COLUMNS
+from enrichkit.functions.flights import FLIGHT_COLUMNS, is_disrupted
 from enrichkit.operators.geocode import MEXICO_CITY, SAO_PAULO
 from enrichkit.operators.weather import FALLBACK
 from enrichkit.plans.flights import current_flights
@@ -39,33 +39,28 @@ SEARCH_COMMENT = (
 
 def _flight_search_sql(name: str, view: str, comment: str, types: dict[str, str]) -> str:
     cols = ",\n  ".join(f"{c} {types[c]}" for c in FLIGHT_COLUMNS)
-    disrupted = (
-        "(upper(situacao_voo) = 'CANCELADO' "
-        "OR (partida_real IS NOT NULL AND partida_real > partida_prevista + INTERVAL 2 HOURS) "
-        "OR (chegada_real IS NOT NULL AND chegada_real > chegada_prevista + INTERVAL 2 HOURS))"
-    )
     ts = types["partida_prevista"]
     return f"""
-CREATE OR REPLACE TEMPORARY FUNCTION {name}(start_date STRING, end_date STRING, origin STRING, destination STRING)
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(start_date STRING, end_date STRING, sigla_icao_aero_origem STRING, sigla_icao_aero_destino STRING)
 RETURNS TABLE (
   {cols}
 )
 COMMENT '{comment}'
 RETURN SELECT {", ".join(FLIGHT_COLUMNS)}
 FROM {view}
-WHERE {disrupted}
+WHERE disrupted
   AND partida_prevista BETWEEN CAST(start_date AS {ts}) AND CAST(end_date AS {ts})
-  AND sigla_icao_aeroporto_origem ILIKE origin
-  AND sigla_icao_aeroporto_destino ILIKE destination
+  AND sigla_icao_aeroporto_origem ILIKE sigla_icao_aero_origem
+  AND sigla_icao_aeroporto_destino ILIKE sigla_icao_aero_destino
 """
 
 
 def register(spark: SparkSession, base_dir: str, prefix: str = "enrichkit") -> None:
     """Create the temporary views and SQL functions over the tables in ``base_dir``."""
     br, mx = read_table(spark, base_dir, "flights_br"), read_table(spark, base_dir, "flights_mx")
-    br.createOrReplaceTempView(f"{prefix}_flights_br")
-    mx.createOrReplaceTempView(f"{prefix}_flights_mx")
-    current_flights(spark, base_dir, "br").createOrReplaceTempView(f"{prefix}_current_flights_br")
+    searched = {"flights_br": br, "flights_mx": mx} | {f"current_flights_{m}": current_flights(spark, base_dir, m) for m in ("br", "mx")}
+    for name, flights in searched.items():
+        flights.withColumn("disrupted", is_disrupted()).createOrReplaceTempView(f"{prefix}_{name}")
     cep_lookup(spark, base_dir).createOrReplaceTempView(f"{prefix}_cep_lookup")
     mx_lookup(spark, base_dir).createOrReplaceTempView(f"{prefix}_mx_lookup")
     daily_weather(spark, base_dir).createOrReplaceTempView(f"{prefix}_daily_weather")
@@ -73,20 +68,22 @@ def register(spark: SparkSession, base_dir: str, prefix: str = "enrichkit") -> N
     spark.sql(_flight_search_sql("get_delayed_or_cancelled_flights", f"{prefix}_flights_br", SEARCH_COMMENT, types))
     spark.sql(_flight_search_sql("get_delayed_or_cancelled_flights_mx", f"{prefix}_flights_mx", SEARCH_COMMENT, types))
     spark.sql(_flight_search_sql("search_current_flights", f"{prefix}_current_flights_br", SEARCH_COMMENT, types))
+    spark.sql(_flight_search_sql("search_current_flights_mx", f"{prefix}_current_flights_mx", SEARCH_COMMENT, types))
+    # A bare argument would mean the table's column of that name, so arguments carry their function's name.
     for name, view, key, norm, point in [
         ("get_coordinates_from_cep", f"{prefix}_cep_lookup", "cep",
-         "CASE WHEN length(regexp_replace(code, '[^0-9]', '')) = 8 THEN regexp_replace(code, '[^0-9]', '') END", SAO_PAULO),
+         "CASE WHEN length(regexp_replace({arg}, '[^0-9]', '')) = 8 THEN regexp_replace({arg}, '[^0-9]', '') END", SAO_PAULO),
         ("get_coordinates_from_postalcode", f"{prefix}_mx_lookup", "postalcode",
-         "CASE WHEN trim(code) RLIKE '^[0-9]{5}$' THEN trim(code) END", MEXICO_CITY),
+         "CASE WHEN trim({arg}) RLIKE '^[0-9]{{5}}$' THEN trim({arg}) END", MEXICO_CITY),
     ]:
         spark.sql(f"""
-CREATE OR REPLACE TEMPORARY FUNCTION {name}(code STRING)
+CREATE OR REPLACE TEMPORARY FUNCTION {name}({key} STRING)
 RETURNS STRUCT<latitude: DOUBLE, longitude: DOUBLE>
 COMMENT 'Coordinates of a postal code from the stored lookup; a default point when the code is unknown, NULLs on an error.'
 RETURN coalesce(
   (SELECT max(CASE WHEN l.outcome = 'hit' THEN named_struct('latitude', l.latitude, 'longitude', l.longitude)
                    WHEN l.outcome = 'error' THEN named_struct('latitude', CAST(NULL AS DOUBLE), 'longitude', CAST(NULL AS DOUBLE)) END)
-   FROM {view} l WHERE l.{key} = {norm}),
+   FROM {view} l WHERE l.{key} = {norm.format(arg=f'{name}.{key}')}),
   named_struct('latitude', CAST({point[0]} AS DOUBLE), 'longitude', CAST({point[1]} AS DOUBLE)))
 """)
     fallback = f"named_struct('temperature_in_celsius', CAST({FALLBACK[0]} AS DOUBLE), 'precipitation_mm', CAST({FALLBACK[1]} AS DOUBLE), 'precipitation', '{FALLBACK[2]}')"
@@ -104,8 +101,8 @@ RETURN coalesce(
                               'precipitation', w.precipitation), w.fetch_id)
    FROM {prefix}_daily_weather w
    WHERE w.service = '{service}'
-     AND CAST(round(w.latitude * 10000000) AS BIGINT) = CAST(round(latitude * 10000000) AS BIGINT)
-     AND CAST(round(w.longitude * 10000000) AS BIGINT) = CAST(round(longitude * 10000000) AS BIGINT)
+     AND CAST(round(w.latitude * 10000000) AS BIGINT) = CAST(round({name}.latitude * 10000000) AS BIGINT)
+     AND CAST(round(w.longitude * 10000000) AS BIGINT) = CAST(round({name}.longitude * 10000000) AS BIGINT)
      AND w.day = CASE WHEN ({day}) RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({day}, 'yyyy-MM-dd') END),
   {fallback})
 """)

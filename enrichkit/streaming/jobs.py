@@ -24,7 +24,7 @@ from enrichkit.operators import geocode as geo
 from enrichkit.operators import invoices as inv
 from enrichkit.operators import weather as wx
 from enrichkit.plans.places import cep_lookup, daily_weather, enrich_requests
-from enrichkit.session import run_folder
+from enrichkit.session import run_folder, stored
 from enrichkit.sources import read_stream, read_table
 from enrichkit.sources.streams import stream_source
 from enrichkit.streaming import upsert
@@ -71,9 +71,9 @@ ALERT_COLUMNS = ["alert_registro_id", "first_disrupted_at", "kind"]
 def start_disruption_alerts(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> None:
     """Append one alert per flight, at its first disrupted version, to ``out/alerts``.
 
-    The earliest disrupted version per key is a streaming ``min``; a batch
-    appends only alerts that are new or that an earlier-registered late
-    record moved, so a restart repeats no alert.
+    The earliest disrupted version per key is a streaming ``min``.  A late
+    record that was registered earlier doesn't raise a second alert; what it
+    changes goes to ``out/alert_corrections``, which :func:`alert_table` reads.
     """
     feed = read_stream(spark, source, "flights_br", files_per_trigger)
     first = F.struct(F.col("registrado_em").alias("_at"), F.col("registro_id").alias("_id"), disruption_kind().alias("kind"))
@@ -86,18 +86,26 @@ def start_disruption_alerts(spark: SparkSession, source: str, out: str, files_pe
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         earlier = upsert.read_table(batch.sparkSession, path, cur.KEY, before=batch_id)
-        fresh = batch if earlier is None else batch.join(earlier, cur.KEY + ALERT_COLUMNS, "left_anti")
-        upsert.write_batch(fresh, path, batch_id)
+        changed = stored(batch, "alert-changes")  # the stateful batch runs once
+        upsert.write_batch(changed if earlier is None else changed.join(earlier, cur.KEY, "left_anti"), path, batch_id)
+        moved = changed.limit(0) if earlier is None else changed.join(earlier, cur.KEY, "left_semi")
+        upsert.write_batch(moved, f"{out}/alert_corrections", batch_id)
 
     q = alerts.writeStream.outputMode("update").foreachBatch(append_new)
     upsert.run_to_completion(q, f"{out}/_checkpoints/alerts")
 
 
+def alert_table(spark: SparkSession, out: str) -> DataFrame:
+    """One alert per flight with its corrections applied."""
+    logs = [upsert.read_log(spark, f"{out}/{name}") for name in ("alerts", "alert_corrections")]
+    return upsert.latest_per_key(logs[0].unionByName(logs[1]), cur.KEY).select(*cur.KEY, *ALERT_COLUMNS)
+
+
 def stream_disruption_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One alert per Brazilian flight at the first version showing a disruption."""
     out = run_folder(spark, "disruption_alerts")
     start_disruption_alerts(spark, stream_source(base_dir, "flights_br"), out)
-    return upsert.read_table(spark, f"{out}/alerts", cur.KEY).select(*cur.KEY, *ALERT_COLUMNS)
+    return alert_table(spark, out)
 
 
 # -- route counts -----------------------------------------------------------------

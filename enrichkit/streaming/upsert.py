@@ -33,7 +33,9 @@ def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataF
     """All logged rows with their ``batch`` column, optionally only batches before ``before``."""
     try:
         df = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH}=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         df = df.where(F.col(BATCH) < before)

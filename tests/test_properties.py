@@ -21,6 +21,7 @@ from enrichkit.operators import flight_stats
 from enrichkit.operators import remote
 from enrichkit.operators import routes
 from enrichkit.plans import flight_reports, flights, invoices, places
+from enrichkit.operators.weather import FALLBACK
 from enrichkit.plans.sql_functions import register
 from enrichkit.sources.tables import SCHEMAS
 
@@ -80,6 +81,15 @@ def test_sql_functions_equal_operators(spark, data_root):
     )
     by_df = places.geocode_cep(spark, base).select("request_id", "latitude", "longitude")
     assert _rows(by_sql) == _rows(by_df)
+    for call, job in (("get_weather(latitude, longitude, travel_day)", places.forecast_weather),
+                      ("get_historical_weather(latitude, longitude, range_start, range_end)", places.historical_weather)):
+        by_sql = spark.sql(f"SELECT request_id, w.* FROM (SELECT request_id, {call} AS w FROM props_requests)")
+        assert _rows(by_sql) == _rows(job(spark, base).select(*by_sql.columns)), call
+    assert tuple(spark.sql("SELECT get_weather(0, 0, '2024-01-10')").first()[0]) == FALLBACK
+    by_sql = spark.sql("SELECT request_id, get_coordinates_from_postalcode(postalcode => postalcode).latitude AS lat FROM props_requests")
+    assert _rows(by_sql) == _rows(places.geocode_postal_mx(spark, base).select("request_id", "latitude"))
+    got = spark.sql("SELECT * FROM get_delayed_or_cancelled_flights_mx('2024-02-01', '2024-02-29 23:59:59', 'mmun', '%')")
+    assert _rows(got) == _rows(flights.disrupted_flights_mx(spark, base))
 
 
 def test_enrichment_keeps_every_row(spark, data_root):
