@@ -45,7 +45,7 @@ def test_quality_of_texts_not_learned_from(spark):
     rows = [(i, t if i % 3 else " *** ".join(t.split(" ")), "x") for i, t, _ in texts] + [(*r, "x") for r in ODD]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality string")
     labels = [(i, int(i % 3 > 0)) for i in range(400)] + [(None, 1), (5, None), (3, 0), (10_000, 1)]
-    weights = quality.learn_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"), shards=3)
+    weights = quality.learn_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"), shard_docs=130)
     scores = {r["doc_id"]: r["s"] for r in quality.with_quality(docs, weights, "s").collect()}
     assert sum((scores[i] >= 0.5) == (i % 3 > 0) for i in range(400, 600)) >= 196
     assert all(0 <= s <= 1 for s in scores.values()) and scores[900] == scores[901]
