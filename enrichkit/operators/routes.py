@@ -1,8 +1,8 @@
-"""Route-network questions: reachability and two-leg connections."""
+"""Route-network questions: reachability, two-leg connections and rebooking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichkit.functions.flights import airport, is_cancelled, wall_micros
@@ -67,8 +67,38 @@ def connection_counts(current: DataFrame, min_minutes: int = 45, max_minutes: in
     each arrival looking only at the few hours its window touches, and the
     products of the counts are summed.
     """
-    hour_us = 3_600_000_000
-    usable = current.where(
+    legs = _legs(current)
+    arrivals = legs.groupBy(F.col("o").alias("origin"), F.col("d").alias("via"), "arr_us").agg(F.count(F.lit(1)).alias("n_in"))
+    departures = legs.groupBy(F.col("o").alias("via"), F.col("d").alias("destination"), "dep_us").agg(F.count(F.lit(1)).alias("n_out"))
+    pairs = _connecting(arrivals, departures, min_minutes, max_minutes)
+    return pairs.groupBy("origin", "via", "destination").agg(F.sum(F.col("n_in") * F.col("n_out")).alias("connections"))
+
+
+def missed_connections(current: DataFrame, min_minutes: int = 45, max_minutes: int = 240) -> DataFrame:
+    """Of the planned two-leg connections, those that a late first flight broke, per (origin, via, destination).
+
+    Only pairs whose actual arrival and departure are both known count.  A
+    passenger misses the second flight if it left less than ``min_minutes``
+    after the first came in.  Flights that share planned and actual times are
+    counted together before they meet.
+    """
+    legs = _legs(current)
+    arrivals = legs.where("real_arr_us IS NOT NULL").groupBy(F.col("o").alias("origin"), F.col("d").alias("via"), "arr_us", "real_arr_us")
+    departures = legs.where("real_dep_us IS NOT NULL").groupBy(F.col("o").alias("via"), F.col("d").alias("destination"), "dep_us", "real_dep_us")
+    pairs = _connecting(
+        arrivals.agg(F.count(F.lit(1)).alias("n_in")), departures.agg(F.count(F.lit(1)).alias("n_out")), min_minutes, max_minutes
+    )
+    n = F.col("n_in") * F.col("n_out")
+    late = F.col("real_dep_us") < F.col("real_arr_us") + min_minutes * 60_000_000
+    counts = pairs.groupBy("origin", "via", "destination").agg(
+        F.sum(n).alias("connections"), F.sum(F.when(late, n).otherwise(0)).alias("missed")
+    )
+    return counts.withColumn("missed_share", F.col("missed") / F.col("connections"))
+
+
+def _legs(current: DataFrame) -> DataFrame:
+    """Flights that can be part of a connection, with planned and actual times in microseconds."""
+    return current.where(
         ~is_cancelled()
         & F.col("sigla_icao_aeroporto_destino").isNotNull()
         & F.col("partida_prevista").isNotNull()
@@ -78,19 +108,53 @@ def connection_counts(current: DataFrame, min_minutes: int = 45, max_minutes: in
         airport("sigla_icao_aeroporto_destino").alias("d"),
         wall_micros("partida_prevista").alias("dep_us"),
         wall_micros("chegada_prevista").alias("arr_us"),
+        wall_micros("partida_real").alias("real_dep_us"),
+        wall_micros("chegada_real").alias("real_arr_us"),
     )
-    arrivals = usable.groupBy(F.col("o").alias("origin"), F.col("d").alias("via"), "arr_us").agg(F.count(F.lit(1)).alias("n_in"))
+
+
+def _connecting(arrivals: DataFrame, departures: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame:
+    """Arrivals joined with the departures from ``via`` planned ``min_minutes`` to ``max_minutes`` later."""
+    hour_us = 3_600_000_000
     lo = F.col("arr_us") + F.lit(min_minutes * 60_000_000)
     hi = F.col("arr_us") + F.lit(max_minutes * 60_000_000)
     arrivals = arrivals.withColumn("lo", lo).withColumn("hi", hi).withColumn(
         "hour", F.explode(F.sequence(F.floor(lo / hour_us), F.floor(hi / hour_us)))
     )
-    departures = (
-        usable.groupBy(F.col("o").alias("via"), F.col("d").alias("destination"), "dep_us")
-        .agg(F.count(F.lit(1)).alias("n_out"))
-        .withColumn("hour", F.floor(F.col("dep_us") / hour_us))
-    )
-    pairs = arrivals.join(departures, ["via", "hour"]).where(
+    departures = departures.withColumn("hour", F.floor(F.col("dep_us") / hour_us))
+    return arrivals.join(departures, ["via", "hour"]).where(
         F.col("dep_us").between(F.col("lo"), F.col("hi")) & (F.col("origin") != F.col("destination"))
     )
-    return pairs.groupBy("origin", "via", "destination").agg(F.sum(F.col("n_in") * F.col("n_out")).alias("connections"))
+
+
+def rebooking_options(current: DataFrame) -> DataFrame:
+    """For every cancelled flight, the next flight on its route that was not cancelled.
+
+    ``current`` has a ``market`` column; flights of all markets and airlines
+    count.  Equal departures go by airline, number and market.  The next
+    flight is looked up within the route's day, and then among the first
+    flights of its later days, so that a busy route is spread over its days.
+    """
+    option = F.struct("partida_prevista", "airline_code", "numero_voo", "market")
+    flights = stored(
+        current.select(
+            "market", "airline_code", "numero_voo", "partida_prevista",
+            airport("sigla_icao_aeroporto_origem").alias("o"), airport("sigla_icao_aeroporto_destino").alias("d"),
+            F.to_date("partida_prevista").alias("day"), is_cancelled().alias("cancelled"),
+        ),
+        "route-flights",
+    )
+    routed = flights.where("o IS NOT NULL AND d IS NOT NULL").withColumn("option", F.when(~F.col("cancelled"), option))
+    # From the last flight of the day backwards, all flights that leave later are already seen.
+    later = Window.partitionBy("o", "d", "day").orderBy(-wall_micros("partida_prevista")).rangeBetween(Window.unboundedPreceding, -1)
+    today = routed.withColumn("today", F.min("option").over(later)).where("cancelled")
+    later_days = Window.partitionBy("o", "d").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = routed.groupBy("o", "d", "day").agg(F.min("option").alias("first"))
+    days = days.select("o", "d", "day", F.min("first").over(later_days).alias("another_day"))
+    found = today.join(days, ["o", "d", "day"]).withColumn("next", F.coalesce("today", "another_day"))
+    unrouted = flights.where("cancelled AND (o IS NULL OR d IS NULL)")
+    wait = (wall_micros("next_partida_prevista") - wall_micros("partida_prevista")) / F.lit(60_000_000.0)
+    return found.unionByName(unrouted, allowMissingColumns=True).select(
+        "market", "airline_code", "numero_voo", "partida_prevista",
+        *[F.col(f"next.{c}").alias(f"next_{c}") for c in ("market", "airline_code", "numero_voo", "partida_prevista")],
+    ).withColumn("wait_minutes", wait)

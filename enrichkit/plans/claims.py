@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from enrichkit.functions.dates import strict_date
 from enrichkit.functions.flights import airport, disruption_kind, is_disrupted
 from enrichkit.operators import current as cur
+from enrichkit.operators import invoices as inv
 from enrichkit.plans.flights import current_flights_both
 from enrichkit.plans.invoices import invoice_products
-from enrichkit.plans.places import enrich_customer_requests
+from enrichkit.plans.places import cep_lookup, daily_weather, enrich_customer_requests, enrich_requests
+from enrichkit.session import stored
 from enrichkit.sources import read_table
 
 
@@ -44,20 +46,43 @@ def request_flight_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return match_requests(read_table(spark, base_dir, "customer_requests"), current)
 
 
+def request_claim_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a disrupted flight, rain at the place and an invoice support each request's claim, and the rule that fails.
+
+    The default weather record says rain too, but only stored weather counts.
+    """
+    requests = read_table(spark, base_dir, "customer_requests").select("request_id", "doc_id")
+    rain = enrich_customer_requests(spark, base_dir).where("weather_status = 'hit' AND precipitation = 'yes'")
+    proofs = {
+        "flight_ok": request_flight_matches(spark, base_dir).select("request_id"),
+        "weather_ok": rain.select("request_id"),
+        "invoice_ok": invoice_products(spark, base_dir).select("doc_id"),
+    }
+    for name, ids in proofs.items():
+        proven = ids.distinct().withColumn(name, F.lit(True))
+        requests = requests.join(proven, ids.columns, "left").withColumn(name, F.coalesce(name, F.lit(False)))
+    failed = F.when(~F.col("flight_ok"), "flight").when(~F.col("weather_ok"), "weather").when(~F.col("invoice_ok"), "invoice")
+    return requests.select("request_id", *proofs, failed.isNull().alias("eligible"), failed.alias("failed_rule"))
+
+
 def claim_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request with a disrupted matching flight: flight counts, travel-day weather and product count."""
     matches = request_flight_matches(spark, base_dir).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("disrupted_flights"),
         F.max((F.col("kind") == "cancelled").cast("int")).cast("boolean").alias("any_cancelled"),
     )
-    enriched = enrich_customer_requests(spark, base_dir).select(
+    # Only the requests with a match are enriched, and only their invoices are read.
+    requests = stored(read_table(spark, base_dir, "customer_requests").join(matches, "request_id"), "matched-requests")
+    enriched = enrich_requests(requests, cep_lookup(spark, base_dir), daily_weather(spark, base_dir)).select(
         "request_id", "geo_status", "temperature_in_celsius", "precipitation", "weather_status"
     )
-    products = invoice_products(spark, base_dir).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_products"))
-    doc_of = read_table(spark, base_dir, "customer_requests").select("request_id", "doc_id")
+    docs, replies = (
+        read_table(spark, base_dir, name).join(requests.select("doc_id"), "doc_id", "left_semi") for name in ("invoice_docs", "model_replies")
+    )
+    products = inv.product_names(inv.extract_invoices(docs, replies)).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_products"))
     return (
-        matches.join(enriched, "request_id")
-        .join(doc_of, "request_id")
+        requests.select("request_id", "doc_id", "disrupted_flights", "any_cancelled")
+        .join(enriched, "request_id")
         .join(products, "doc_id", "left")
         .select(
             "request_id", "disrupted_flights", "any_cancelled", "geo_status", "temperature_in_celsius",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from enrichkit.operators import current as cur
-from enrichkit.operators import flight_stats, routes
+from enrichkit.operators import airports, flight_stats, routes, weather
 from enrichkit.plans.flights import current_flights, current_flights_both
+from enrichkit.sources import read_table
 
 
 def _br(spark: SparkSession, base_dir: str, *extra: str) -> DataFrame:
@@ -66,3 +67,26 @@ def route_reachability(spark: SparkSession, base_dir: str, start: str = "SBGR",
 
 def connection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return routes.connection_counts(_br(spark, base_dir))
+
+
+def missed_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per two-leg connection: how often a late first flight made passengers miss the second."""
+    return routes.missed_connections(_br(spark, base_dir))
+
+
+def rebooking_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next flight that flew on the route of each cancelled one, and the wait for it."""
+    return routes.rebooking_options(current_flights_both(spark, base_dir, cur.REPORT_COLUMNS))
+
+
+def flight_times_utc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flights of both markets on one time line."""
+    current = current_flights_both(spark, base_dir, cur.REPORT_COLUMNS)
+    return airports.flight_times_utc(current, read_table(spark, base_dir, "airports"))
+
+
+def weather_disruption_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Disruption rate and forecast weather per origin airport and day; pool it with ``disruption_by_rain``."""
+    daily = weather.build_daily_weather(read_table(spark, base_dir, "airport_weather_fetches"))
+    current = current_flights_both(spark, base_dir, cur.REPORT_COLUMNS)
+    return airports.weather_disruption(current, read_table(spark, base_dir, "airports"), daily)

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 
 def stream_source(base_dir: str, name: str) -> str:
     """Path a file stream source can watch for table ``name``.
 
-    A table stored as a folder is watched as that folder; a table stored as
-    a single file is matched with a one-file glob, because a stream source
-    needs a folder or a pattern.
+    A stream source takes a folder or a pattern; a pattern that fits the one
+    name serves both a table stored as a folder and one stored as a file.
     """
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
-        return path
     return f"{base_dir.rstrip('/')}/{name}.parque[t]"

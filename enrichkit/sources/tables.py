@@ -38,6 +38,11 @@ FLIGHT_FEED = _schema(
     ("registrado_em", _TS),
 )
 
+WEATHER_RESPONSES = _schema(
+    ("fetch_id", _L), ("service", _S), ("latitude", _D), ("longitude", _D),
+    ("start_date", _S), ("end_date", _S), ("fetched_at", _TS), ("status", _I), ("body", _S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "flights_br": FLIGHT_FEED,
     "flights_mx": FLIGHT_FEED,
@@ -51,9 +56,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "mx_postal_fetches": _schema(
         ("fetch_id", _L), ("postalcode", _S), ("fetched_at", _TS), ("status", _I), ("body", _S),
     ),
-    "weather_fetches": _schema(
-        ("fetch_id", _L), ("service", _S), ("latitude", _D), ("longitude", _D),
-        ("start_date", _S), ("end_date", _S), ("fetched_at", _TS), ("status", _I), ("body", _S),
+    "weather_fetches": WEATHER_RESPONSES,
+    "airport_weather_fetches": WEATHER_RESPONSES,
+    "airports": _schema(
+        ("airport_id", _L), ("icao_code", _S), ("name", _S), ("country", _S),
+        ("latitude", _D), ("longitude", _D), ("time_zone", _S),
     ),
     "invoice_docs": _schema(
         ("doc_id", _L), ("received_at", _TS), ("file_name", _S), ("document", _S),

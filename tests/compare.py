@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "flights_br", "flights_mx", "flight_searches", "cep_fetches", "mx_postal_fetches",
-    "weather_fetches", "invoice_docs", "model_replies", "customer_requests",
+    "weather_fetches", "invoice_docs", "model_replies", "customer_requests", "airports", "airport_weather_fetches",
 ]
 
 
