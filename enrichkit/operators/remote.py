@@ -20,15 +20,9 @@ from enrichkit.operators.invoices import has_document, text_key
 # Service address templates; %s receives the URL-encoded key.
 CEP_URL = "https://cep.awesomeapi.com.br/json/%s"
 MX_POSTAL_URL = "https://api.zippopotam.us/MX/%s"
-FORECAST_URL = (
-    "https://api.open-meteo.com/v1/forecast?latitude=%s&longitude=%s"
-    "&daily=temperature_2m_max,temperature_2m_min,precipitation_sum,rain_sum,wind_speed_10m_max"
-    "&timezone=America/Sao_Paulo&start_date=%s&end_date=%s"
-)
-HISTORY_URL = (
-    "https://historical-forecast-api.open-meteo.com/v1/forecast?latitude=%s&longitude=%s"
-    "&start_date=%s&end_date=%s&daily=temperature_2m_max,precipitation_sum&timezone=America/Sao_Paulo"
-)
+_DAILY = "/v1/forecast?latitude=%s&longitude=%s&start_date=%s&end_date=%s&daily=temperature_2m_max,precipitation_sum&timezone=America/Sao_Paulo"
+FORECAST_URL = "https://api.open-meteo.com" + _DAILY
+HISTORY_URL = "https://historical-forecast-api.open-meteo.com" + _DAILY
 
 Transport = Callable[[str], tuple]
 
@@ -96,6 +90,18 @@ def prompt_for(document: Column) -> Column:
     return F.concat(F.lit(PROMPT_PREFIX), document, F.lit(PROMPT_SUFFIX))
 
 
+def answer_function(model: Model):
+    """``model`` as a function of a column of document texts; NULL and empty texts are not sent and get NULL."""
+
+    @F.pandas_udf("string")
+    def answer(documents: pd.Series) -> pd.Series:
+        asked = documents[documents.notna() & (documents != "")]
+        answers = model([PROMPT_PREFIX + d + PROMPT_SUFFIX for d in asked]) if len(asked) else []
+        return pd.Series(list(answers), index=asked.index, dtype=object).reindex(documents.index, fill_value=None)
+
+    return answer
+
+
 def infer_answers(docs: DataFrame, model: Model, model_name: str = "caller-model", partitions: int | None = None) -> DataFrame:
     """Ask ``model`` once per distinct document text; every document gets its text's answer.
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichkit.operators import remote
+from enrichkit.operators import remote, weather
 from enrichkit.plans.places import cep_fetch_backlog, mx_postal_fetch_backlog, weather_fetch_backlog
+from enrichkit.session import run_folder, stored
 from enrichkit.sources import read_table
+from enrichkit.sources.tables import WEATHER_RESPONSES
 
 
 def fetch_backlog_responses(spark: SparkSession, base_dir: str, transport: remote.Transport, partitions: int | None = None) -> DataFrame:
     """Fetch every CEP, Mexican code and forecast (place, day) that requests need and the store lacks.
 
     One call per distinct key, spread over ``partitions`` tasks.  Output:
-    service, key, url, status, body, fetched_at -- ready to append to the
-    response tables.
+    service, key, url, status, body, fetched_at.
     """
     cep = cep_fetch_backlog(spark, base_dir).select(F.lit("cep").alias("service"), F.col("cep").alias("key"))
     mx = mx_postal_fetch_backlog(spark, base_dir).select(F.lit("mx_postal").alias("service"), F.col("postalcode").alias("key"))
@@ -36,3 +37,33 @@ def fetch_backlog_responses(spark: SparkSession, base_dir: str, transport: remot
 def infer_invoice_answers(spark: SparkSession, base_dir: str, model: remote.Model, partitions: int | None = None) -> DataFrame:
     """Every stored invoice with the model's answer; each distinct text is sent once."""
     return remote.infer_answers(read_table(spark, base_dir, "invoice_docs"), model, partitions=partitions)
+
+
+def missing_history(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The places and date ranges of ``requests`` whose first day no history response in ``responses`` covers."""
+    found = weather.historical_weather(requests, weather.build_daily_weather(responses))
+    # The day is only known for a valid range.
+    missed = found.where("weather_status = 'miss' AND day IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+    return missed.select("latitude", "longitude", F.col("range_start").alias("start_date"), F.col("range_end").alias("end_date")).distinct()
+
+
+def fetch_history(requests: DataFrame, responses: DataFrame, transport: remote.Transport, partitions: int | None = None) -> DataFrame:
+    """Call the history service once for each missing place and range; rows have the form of ``responses`` and new ids.
+
+    The answers are written before they are returned, so that no later step calls the service again.
+    """
+    url = remote.weather_url(remote.HISTORY_URL, *map(F.col, ("latitude", "longitude", "start_date", "end_date")))
+    fetched = remote.fetch_responses(missing_history(requests, responses), url, transport, partitions)
+    last = responses.agg(F.max("fetch_id")).first()[0] or 0
+    fetched = fetched.withColumn("service", F.lit("history")).withColumn("fetch_id", F.monotonically_increasing_id() + last + 1)
+    return stored(fetched.select(*WEATHER_RESPONSES.names), "history-responses")
+
+
+def fetch_history_weather(spark: SparkSession, base_dir: str, transport: remote.Transport, store: str | None = None) -> DataFrame:
+    """Fetch the history weather that customer requests lack and append it to the folder of responses ``store``.
+
+    Without ``store``, a fresh folder in the session's shared one is used.
+    """
+    fetched = fetch_history(read_table(spark, base_dir, "customer_requests"), read_table(spark, base_dir, "weather_fetches"), transport)
+    fetched.write.mode("append").parquet(store or run_folder(spark, "weather-responses"))
+    return fetched

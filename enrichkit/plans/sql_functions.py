@@ -14,6 +14,10 @@ temporary SQL functions over them:
   ``get_historical_weather(latitude, longitude, start, end)``: scalar
   functions returning the weather struct, with the fallback record on a miss.
 
+:func:`register_invoice_function` adds ``extract_features_nfe(document)``, a
+table function that reads buyer name, CPF and products from a document with a
+language model of the caller.
+
 The scalar functions hold a correlated subquery, which Spark rewrites into a
 left join against the lookup view, so calling them over a table is a join,
 not a lookup per row.  Temporary functions are used because a permanent
@@ -26,6 +30,7 @@ from pyspark.sql import SparkSession
 
 from enrichkit.functions.flights import FLIGHT_COLUMNS, is_disrupted
 from enrichkit.operators.geocode import MEXICO_CITY, SAO_PAULO
+from enrichkit.operators.remote import Model, answer_function
 from enrichkit.operators.weather import FALLBACK
 from enrichkit.plans.flights import current_flights
 from enrichkit.plans.places import cep_lookup, daily_weather, mx_lookup
@@ -106,3 +111,41 @@ RETURN coalesce(
      AND w.day = CASE WHEN ({day}) RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({day}, 'yyyy-MM-dd') END),
   {fallback})
 """)
+
+
+def _text_of(field: str) -> str:
+    """SQL for a member of the JSON object ``e``: a string as is, null as NULL, any other value as compact JSON."""
+    value = f"try_variant_get(e, '$.{field}', 'variant')"
+    return f"""CASE WHEN schema_of_variant({value}) = 'STRING' THEN try_variant_get(e, '$.{field}', 'string')
+                 WHEN schema_of_variant({value}) <> 'VOID' THEN to_json({value}) END AS {field}"""
+
+
+def register_invoice_function(spark: SparkSession, model: Model | str) -> None:
+    """Create the SQL table function ``extract_features_nfe(document)``.
+
+    ``model`` maps a list of prompts to a list of answers, or names an SQL
+    function from a document's text to the answer.  An answer must be one
+    strict JSON value: an object, or an array of objects and nulls; others give
+    no rows.  A marker behind the answer shows that nothing else follows it.
+    """
+    if not isinstance(model, str):
+        spark.udf.register("invoice_model_answer", answer_function(model))
+        model = "invoice_model_answer"
+    spark.sql(f"""
+CREATE OR REPLACE TEMPORARY FUNCTION extract_features_nfe(document STRING)
+RETURNS TABLE (nome STRING, cpf STRING, produtos STRING)
+COMMENT 'Buyer name, CPF and products of an electronic invoice, from the text of its document.'
+RETURN SELECT inline(records) FROM (
+  SELECT CASE WHEN forall(items, e -> coalesce(schema_of_variant(e), 'VOID') RLIKE '^(OBJECT|VOID)') THEN
+           transform(items, e -> struct({_text_of("nome")}, {_text_of("cpf")}, {_text_of("produtos")})) END AS records
+  FROM (
+    SELECT CASE WHEN schema_of_variant(parts[0]) LIKE 'OBJECT%' THEN array(parts[0])
+                WHEN schema_of_variant(parts[0]) LIKE 'ARRAY%' THEN try_variant_get(parts[0], '$', 'array<variant>') END AS items
+    FROM (
+      SELECT try_variant_get(try_parse_json(concat('[', answer, '\n,"end of answer"]')), '$', 'array<variant>') AS parts
+      FROM (SELECT regexp_replace(CASE WHEN document <> '' THEN {model}(document) END, '^\\s+|\\s+$', '') AS answer)
+    )
+    WHERE size(parts) = 2 AND try_variant_get(parts[1], '$', 'string') = 'end of answer'
+  )
+)
+""")
