@@ -18,11 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichkit.functions.dates import strict_date
 from enrichkit.functions.flights import airport, disruption_kind, is_cancelled, is_disrupted
 from enrichkit.operators import current as cur
 from enrichkit.operators import geocode as geo
 from enrichkit.operators import invoices as inv
 from enrichkit.operators import weather as wx
+from enrichkit.plans.flights import MARKET_TABLES
 from enrichkit.plans.places import cep_lookup, daily_weather, enrich_requests
 from enrichkit.session import run_folder, stored
 from enrichkit.sources import read_stream, read_table
@@ -108,6 +110,71 @@ def stream_disruption_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alert_table(spark, out)
 
 
+# -- customer notices -----------------------------------------------------------
+
+NOTICE_KEY = ["request_id", "market", *cur.KEY]
+_ALERT = ["market", *cur.KEY, "origin", "destination", *ALERT_COLUMNS]
+_REQUEST = ["request_id", "opened_at", "request_origin", "request_destination", "travel_day"]
+
+
+def start_customer_notices(spark: SparkSession, feeds: dict[str, str], requests: str, out: str, files_per_trigger: int | None = None) -> None:
+    """Append a notice for each request and alert on its route and travel day to ``out/notices``.
+
+    ``feeds`` has the source of each market's flight feed.  A micro-batch holds
+    new requests and new or corrected alerts; each side is kept and matched
+    with all of the other, so it doesn't matter which arrives first.
+    """
+    versions = None
+    for market, source in feeds.items():
+        feed = cur.keyed_versions(read_stream(spark, source, "flights_br", files_per_trigger)).where(is_disrupted())
+        feed = feed.withColumn("market", F.lit(market))
+        versions = feed if versions is None else versions.unionByName(feed)
+    first = F.struct(
+        F.col("registrado_em").alias("first_disrupted_at"), F.col("registro_id").alias("alert_registro_id"), disruption_kind().alias("kind"),
+        airport("sigla_icao_aeroporto_origem").alias("origin"), airport("sigla_icao_aeroporto_destino").alias("destination"),
+    )
+    alerts = versions.groupBy("market", *cur.KEY).agg(F.min(first).alias("a")).select("market", *cur.KEY, "a.*")
+    asked = read_stream(spark, requests, "customer_requests", files_per_trigger).select(
+        "request_id", "opened_at", airport("origin").alias("request_origin"), airport("destination").alias("request_destination"),
+        strict_date("travel_day").alias("travel_day"),
+    )
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        changed = stored(batch, "notice-changes")  # the stateful batch runs once
+        new_alerts = changed.where("market IS NOT NULL").select(*_ALERT)
+        new_requests = changed.where("market IS NULL AND travel_day IS NOT NULL").select(*_REQUEST)
+        upsert.write_batch(new_alerts, f"{out}/alerts", batch_id)
+        upsert.write_batch(new_requests, f"{out}/requests", batch_id)
+        all_alerts = upsert.read_table(spark, f"{out}/alerts", ["market", *cur.KEY], before=batch_id + 1)
+        all_requests = upsert.read_table(spark, f"{out}/requests", ["request_id"], before=batch_id + 1)
+        notices = _notices(all_requests, new_alerts).unionByName(_notices(new_requests, all_alerts)).distinct()
+        upsert.write_batch(notices, f"{out}/notices", batch_id)
+
+    q = alerts.unionByName(asked, allowMissingColumns=True).writeStream.outputMode("update").foreachBatch(match)
+    upsert.run_to_completion(q, f"{out}/_checkpoints/notices")
+
+
+def _notices(requests: DataFrame, alerts: DataFrame) -> DataFrame:
+    on_route = (F.col("request_origin") == F.col("origin")) & (F.col("request_destination") == F.col("destination"))
+    found = requests.join(alerts, on_route & (F.col("travel_day") == F.to_date("partida_prevista")))
+    return found.select(*NOTICE_KEY, "kind", F.greatest("first_disrupted_at", "opened_at").alias("notice_at"), "alert_registro_id")
+
+
+def notice_table(spark: SparkSession, out: str) -> DataFrame:
+    """One notice per request and flight; those of an alert that was corrected since are left out."""
+    alerts = upsert.read_table(spark, f"{out}/alerts", ["market", *cur.KEY]).select("market", *cur.KEY, "alert_registro_id")
+    notices = upsert.read_table(spark, f"{out}/notices", NOTICE_KEY).join(alerts, alerts.columns, "left_semi")
+    return notices.select(*NOTICE_KEY, "kind", "notice_at")
+
+
+def stream_customer_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tell customers that a flight on their route and travel day is disrupted, once both reports have arrived."""
+    out = run_folder(spark, "customer_notices")
+    feeds = {market: stream_source(base_dir, table) for market, table in MARKET_TABLES.items()}
+    start_customer_notices(spark, feeds, stream_source(base_dir, "customer_requests"), out)
+    return notice_table(spark, out)
+
+
 # -- route counts -----------------------------------------------------------------
 
 def _route_contribution(df: DataFrame, sign: int) -> DataFrame:

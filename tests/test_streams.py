@@ -4,6 +4,8 @@ import pytest
 from compare import diff, normalise, spark_rows
 
 from enrichkit.plans import flights, invoices, places
+from enrichkit.session import run_folder
+from enrichkit.sources import read_table
 from enrichkit.streaming import jobs
 
 
@@ -19,3 +21,23 @@ def test_stream_equals_batch_job(spark, data_root, stream, batch):
     columns, found = spark_rows(stream(spark, base))
     expected = normalise(spark_rows(batch(spark, base).select(*columns))[1])
     assert normalise(found) == expected, diff(expected, normalise(found))
+
+
+def test_restart_with_late_and_redelivered_records_changes_nothing(spark, data_root):
+    base, root = f"{data_root}/sf0.001", run_folder(spark, "arriving")
+    ids = {"flights_br": "registro_id", "flights_mx": "registro_id", "customer_requests": "request_id"}
+    # Half of the records, the other half with older versions among them, and some of the first again.
+    for part in ("hash({0}) % 2 = 0", "hash({0}) % 2 <> 0", "hash({0}) % 10 = 0"):
+        for name, key in ids.items():
+            read_table(spark, base, name).where(part.format(key)).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+        feeds = {"br": f"{root}/flights_br", "mx": f"{root}/flights_mx"}
+        jobs.start_customer_notices(spark, feeds, f"{root}/customer_requests", f"{root}/notices", 1)
+        jobs.start_flight_updates(spark, feeds["br"], f"{root}/updates", 1)
+        jobs.start_disruption_alerts(spark, feeds["br"], f"{root}/alerts", 1)
+    for found, whole in [
+        (jobs.notice_table(spark, f"{root}/notices"), jobs.stream_customer_notices(spark, base)),
+        (jobs.current_table(spark, f"{root}/updates"), flights.ingest_flights_br(spark, base)),
+        (jobs.alert_table(spark, f"{root}/alerts"), jobs.stream_disruption_alerts(spark, base)),
+    ]:
+        expected, actual = normalise(spark_rows(whole.select(*found.columns))[1]), normalise(spark_rows(found)[1])
+        assert expected == actual, diff(expected, actual)
