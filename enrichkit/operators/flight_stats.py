@@ -206,10 +206,9 @@ def late_records(feed: DataFrame, utc_offset_hours: int = -3, min_hours: float =
     arrival_epoch_us = wall_micros("chegada_prevista") - F.lit(utc_offset_hours * 3_600_000_000)
     lateness = (F.unix_micros("registrado_em") - arrival_epoch_us).cast("double") / F.lit(3_600_000_000.0)
     return (
-        feed.where(F.col("chegada_prevista").isNotNull())
+        feed.where(F.col("chegada_prevista").isNotNull() & (lateness > min_hours))
         .dropDuplicates(["registro_id"])
         .select("registro_id", airline_code().alias("airline_code"), "numero_voo", "partida_prevista", "registrado_em", lateness.alias("lateness_hours"))
-        .where(F.col("lateness_hours") > min_hours)
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from enrichkit.functions.codes import cpf_digits, digits_only
 from enrichkit.functions.json import field, json_type, strict_json, text_or_json, trim_ws
 from enrichkit.functions.text import nfc_lower
+from enrichkit.session import stored
 
 EXTRACT_COLUMNS = ["doc_id", "record_no", "reply_id", "nome", "cpf", "produtos"]
 
@@ -164,9 +165,9 @@ def frequent_products(products: DataFrame, support: float = 0.015) -> DataFrame:
     per name, so the counts are exact; a support of 1.5% lies between the
     2% that must be reported and the 1% that must not.
     """
-    per_text = products.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    per_text = stored(products.groupBy("product").agg(F.count(F.lit(1)).alias("n")), "product-texts")
     per_name = per_text.select(nfc_lower("product").alias("name"), "n").groupBy("name").agg(F.sum("n").alias("mentions"))
-    total = products.agg(F.count(F.lit(1)).alias("m"))
+    total = per_text.agg(F.sum("n").alias("m"))
     return (
         per_name.join(F.broadcast(total), how="inner")
         .where(F.col("mentions") >= F.lit(support) * F.col("m"))

@@ -69,20 +69,6 @@ def ingest_flights_mx(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_flights(spark, base_dir, "mx")
 
 
-def write_ingest(spark: SparkSession, feed_path: str, out_dir: str) -> None:
-    """Build the current-flights table of a feed folder and its quarantine.
-
-    Writes ``out_dir/current`` and ``out_dir/quarantine`` in overwrite mode;
-    the result depends only on the set of feed records, so a rerun or a
-    restart after a failure writes the same table.
-    """
-    from enrichkit.sources.tables import SCHEMAS
-
-    feed = spark.read.schema(SCHEMAS["flights_br"]).parquet(feed_path)
-    cur.current_flights(feed).write.mode("overwrite").parquet(f"{out_dir}/current")
-    cur.quarantined_records(feed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-
-
 def _searches(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "flight_searches")
 
