@@ -27,12 +27,16 @@ _NAME = r"(password|passwd|secret|token|api_?key)"
 _ASSIGN = re.compile(_NAME + r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Names of credentials and what may stand between them and the value.
+#: Names of credentials, also as parts of longer names, and what may stand between them and the value.
+#: ``pass``, ``auth`` and ``bearer`` are parts of common words, so only a sign, a digit or a capital may set them off.
+#: The value is only looked at, so that a name in it is tried as well.
 _CONTEXT = re.compile(
-    r"\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret)[ _-]?key|bearer|auth(?:orization)?)\b"
-    r"[\"']?\s{0,3}(?:is\b|[:=]{1,2}|=>|\s)\s{0,3}[\"'`]?([^\s\"'`<>,;]{8,})",
+    r"(?:pass(?:word|wd|phrase|code)|pwd|secret(?!ar[iy])|token|credential|(?:api|access|private|secret)[ _-]?key"
+    r"|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))(?:pass|bearer|auth(?:orization)?)(?:(?![a-z])|(?-i:(?<=[a-z])(?=[A-Z]))))"
+    r"\w{0,40}+[\"']?\s{0,3}(?:is\b|[:=]{1,2}|=>|\s)\s{0,3}[\"'`]?(?=[^\s\"'`<>,;]{8})",
     re.IGNORECASE | re.ASCII,
 )
+_VALUE = re.compile(r"[^\s\"'`<>,;]+", re.ASCII)
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "credential")
 #: Powers of ten of guesses from which on a value counts as a secret.
@@ -104,13 +108,20 @@ def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[str, int, i
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     known = sorted((start, end) for _, start, end in spans)
     ends = [end for _, end in known]
+    end = judged = 0  # where the running value and the last secret one end
     for m in _CONTEXT.finditer(text):
-        start, end = m.span(1)
-        # Known forms of one kind never overlap; what one of them covers is not reported again.
+        start = m.end()
+        if start < judged:
+            continue
+        if start >= end:  # values that start in one another end together
+            end = _VALUE.match(text, start).end()
+            last = start + len(text[start:end].rstrip(".:!?)]}"))
+        # Known forms of one kind never overlap; a value that one of them covers to its end is not reported again.
         at = bisect_left(ends, start + 1)
-        covered = any(s < end and e > start for s, e in known[at : at + 3])
-        if not covered and guess_cost(m[1]) >= hard:
+        covered = any(s < end and e >= last for s, e in known[at : at + 3])
+        if not covered and guess_cost(text[start:end]) >= hard:
             spans.append(("credential", start, end))
+            judged = end
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
