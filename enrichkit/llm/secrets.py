@@ -3,9 +3,9 @@
 Known forms are assignments to a credential's name, access keys and long hex
 strings.  Besides, values that follow words such as ``pwd`` or ``password is``
 are judged by the number of guesses they take: the cheapest way to cut the
-value into common words, dates, repeats, keyboard walks and plain characters
-is found by dynamic programming.  A value that costs enough is a secret;
-``changeme`` or ``12345678`` is not.
+value into common words, word-like letters, dates, repeats, keyboard walks and
+plain characters is found by dynamic programming.  A value that costs enough is
+a secret; ``changeme`` or ``12345678`` is not.
 
 Defined results for unusual rows: a null or empty text has no spans; repeated
 rows are searched each; an empty table gives an empty result.  Other columns
@@ -31,7 +31,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: ``pass``, ``auth`` and ``bearer`` are parts of common words, so only a sign, a digit or a capital may set them off.
 #: The value is only looked at, so that a name in it is tried as well.
 _CONTEXT = re.compile(
-    r"(?:pass(?:word|wd|phrase|code)|pwd|secret(?!ar[iy])|token|credential|(?:api|access|private|secret)[ _-]?key"
+    r"(?=[pstacb])(?:pass(?:word|wd|phrase|code)|pwd|secret(?!ar[iy])|token|credential|(?:api|access|private|secret)[ _-]?key"
     r"|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))(?:pass|bearer|auth(?:orization)?)(?:(?![a-z])|(?-i:(?<=[a-z])(?=[A-Z]))))"
     r"\w{0,40}+[\"']?\s{0,3}(?:is\b|[:=]{1,2}|=>|\s)\s{0,3}[\"'`]?(?=[^\s\"'`<>,;]{8})",
     re.IGNORECASE | re.ASCII,
@@ -40,7 +40,8 @@ _VALUE = re.compile(r"[^\s\"'`<>,;]+", re.ASCII)
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "credential")
 #: Powers of ten of guesses from which on a value counts as a secret.
-HARD = 9.0
+#: Eight random digits take 8, eight random small letters 11; a common or word-like word with a sign takes less than 7.5.
+HARD = 7.5
 
 #: Words common in passwords and in text about them, most common first.
 COMMON_WORDS = (
@@ -60,7 +61,28 @@ _LOOKALIKES = str.maketrans("043157$@!", "oaeistsai")
 _WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "1qaz", "2wsx", "3edc", "4rfv", "5tgb", "6yhn", "7ujm", "abcdefghijklmnopqrstuvwxyz")
 _STEPS = {pair for row in _WALKS for way in (row, row[::-1]) for pair in zip(way, way[1:])}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:19|20)\d\d", re.ASCII)
-_CHARACTER, _SEGMENT = 1.0, 0.3
+_SEGMENT = 0.3
+#: Kinds of characters and how many there are; a plain character is one of all kinds that the value uses.
+_ALPHABETS = ((re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[0-9]"), 10), (re.compile(r"[!-/:-@\[-`{-~]"), 33), (re.compile(r"[^!-~]"), 100))
+#: Each letter with those that follow it in words.  Few random letters pass for a word, nearly all words of prose do.
+_FOLLOWERS = (
+    "abcdfgiklmnprstuvwxy babceijloprstuy cacehiklorstuy dabcdefgijlnorstuvy eabcdefghiklmnopqrstuvwxyz faefilorstuy gaeghilmnorsu "
+    "haeilmorstuy iabcdefgklmnopqrstvxz jaeou kaeilpsuw labcdefgiklnopstuvy mabeilmopstu nabcdefghijklmnoprstuvy "
+    "oabcdefgijklmnoprstuvwx padehiloprstuy qu rabcdefgiklmnoprstuvwy sacdefhiklmnopqstuwy tacdefhilmoprstuwy uabcdefgilmnoprst "
+    "vaeio waehinors xaceipt yceilmnopst zaeio"
+).split()
+_PAIRS = {part[0] + letter for part in _FOLLOWERS for letter in part[1:]}
+_WORD = re.compile(r"[^\W\d_]{4,24}(?![^\W\d_])")
+#: Such a word is one of some thirty thousand.
+_WORD_LIKE = 4.5
+#: Signs that end a sentence or close a bracket behind a value.
+_CLOSING = ".:!?)]}"
+
+
+def _is_word_like(letters: str) -> bool:
+    """Whether ``letters`` are written like a word and each pair of plain letters occurs in words."""
+    low = letters.lower()
+    return letters in (low, low.capitalize(), low.upper()) and all(a + b in _PAIRS or not (a + b).isascii() for a, b in zip(low, low[1:]))
 
 
 def guess_cost(value: str) -> float:
@@ -72,6 +94,7 @@ def guess_cost(value: str) -> float:
     low = value.lower()
     plain = low.translate(_LOOKALIKES)
     best = [0.0] + [float("inf")] * len(value)
+    character = log10(sum(size for kind, size in _ALPHABETS if kind.search(value)) or 1)
 
     def reach(end: int, cost: float) -> None:
         best[end] = min(best[end], cost)
@@ -79,11 +102,13 @@ def guess_cost(value: str) -> float:
     repeat = walk = 0  # where the running repeat or walk ends
     for i in range(len(value)):
         base = best[i]
-        reach(i + 1, base + _CHARACTER)
+        reach(i + 1, base + character)
         for j in range(i + 3, min(i + _LONGEST, len(value)) + 1):
             if rank := _RANKS.get(low[i:j]) or _RANKS.get(plain[i:j]):
                 case = 0 if value[i:j].islower() else 0.5
                 reach(j, base + _SEGMENT + log10(rank + 1) + case + 0.5 * (low[i:j] not in _RANKS))
+        if (i == 0 or not value[i - 1].isalpha()) and (word := _WORD.match(value, i)) and _is_word_like(word[0]):
+            reach(word.end(), base + _SEGMENT + _WORD_LIKE)
         if date := _DATE.match(value, i):
             reach(date.end(), base + _SEGMENT + (2.0 if len(date[0]) == 4 else 4.3))
         if i >= repeat:
@@ -115,11 +140,11 @@ def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[str, int, i
             continue
         if start >= end:  # values that start in one another end together
             end = _VALUE.match(text, start).end()
-            last = start + len(text[start:end].rstrip(".:!?)]}"))
+            last = start + len(text[start:end].rstrip(_CLOSING))
         # Known forms of one kind never overlap; a value that one of them covers to its end is not reported again.
         at = bisect_left(ends, start + 1)
         covered = any(s < end and e >= last for s, e in known[at : at + 3])
-        if not covered and guess_cost(text[start:end]) >= hard:
+        if not covered and guess_cost(text[start:last]) >= hard:
             spans.append(("credential", start, end))
             judged = end
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
