@@ -7,7 +7,9 @@ an article element, the whole article is the main text.  Otherwise, elements
 beside it on the way up to the body belong to it if they are at least as dense
 as the thinnest element on that way.
 Elements that are menus, notices, adverts, forms or comments by their tag,
-role or class are left out before anything is counted.
+role or class are left out before anything is counted.  A form or a class name
+such as ``has-sidebar`` may also belong to a wrapper around the article, so those
+that hold the largest part of the page's text outside links are kept.
 
 Defined results for unusual rows: a null or empty page, and one without main
 text, give an empty text; markup may be broken or cut off anywhere; repeated
@@ -36,7 +38,7 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data dfn del em font i img
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that an unclosed one inside them doesn't reach beyond.
 _HOLDERS = set("html body table ul ol dl div section article main blockquote td th aside nav header footer form figure".split())
-_LEFT_OUT = set("head nav header footer aside form button select dialog menu object audio video canvas".split())
+_LEFT_OUT = set("head nav header footer aside button select dialog menu object audio video canvas".split())
 _ROLES = set("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
 #: Parts of class names and ids that tell what an element is for.
 _NAMES = set(
@@ -44,6 +46,10 @@ _NAMES = set(
     "newsletter subscribe subscription signup login share sharing social comment comments commentlist disqus respond replies sidebar widget menu nav navbar "
     "navigation breadcrumb breadcrumbs pagination pager footer header masthead related recommended toolbar search".split()
 )
+#: Those of readers' comments, which may be longer than the article.
+_COMMENTS = set("comment comments commentlist disqus respond replies".split())
+#: How much more text counts in an article or main element, and how much less in comments, when the largest part is sought.
+_IN_ARTICLE, _IN_COMMENTS = 10, 0.05
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -54,8 +60,6 @@ def _is_left_out(tag: str, attributes: str) -> bool:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id") and any(p.lower() in _NAMES for p in _PARTS.findall(value)):
-            return True
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in _ROLES:
             return True
         if name == "style" and "display:none" in value.replace(" ", "").lower():
@@ -63,12 +67,23 @@ def _is_left_out(tag: str, attributes: str) -> bool:
     return False
 
 
+def _names(tag: str, attributes: str) -> set[str]:
+    """What a form or the class and id of an element say that it is for, if that is not the main text."""
+    found = {"form"} if tag == "form" else set()
+    if attributes and tag not in ("html", "body", "main", "article"):
+        for name, *values in _ATTRIBUTE.findall(attributes):
+            if name.lower() in ("class", "id"):
+                found.update(p for part in _PARTS.findall("".join(values)) if (p := part.lower()) in _NAMES)
+    return found
+
+
 class _Page:
     """The elements of a page in order, each with the number of its parent, and their text."""
 
     def __init__(self, html: str):
         self.tags, self.parents, self.texts = ["body"], [0], []
         self.characters, self.linked, self.count, self.links = [0], [0], [0], [0]
+        self.named = {}  # elements that may have to be left out, with their names
         open_, hidden, at = [0], [], 0  # hidden: tags open inside a left-out element, itself included
         for m in _MARKUP.finditer(html):
             if not hidden and m.start() > at:
@@ -104,8 +119,36 @@ class _Page:
                 self.count.append(1)
                 self.links[-1] = int(tag == "a")
                 open_.append(len(self.tags) - 1)
+                if names := _names(tag, m["attributes"]):
+                    self.named[open_[-1]] = names
         if not hidden:
             self._add_text(open_, html[at:])
+        if self.named:
+            self._leave_out_named()
+
+    def _leave_out_named(self) -> None:
+        """Empty the named elements, except those around the largest part of the text.
+
+        A part is what stands in a named element, or in none, but not in another named one inside it.
+        """
+        part, in_article, in_comments, sizes = [0], [False], [False], {0: self.characters[0] - self.linked[0]}
+        for i in range(1, len(self.tags)):
+            above = self.parents[i]
+            part.append(i if i in self.named else part[above])
+            in_article.append(in_article[above] or self.tags[i] in ("article", "main"))
+            in_comments.append(in_comments[above] or not _COMMENTS.isdisjoint(self.named.get(i, ())))
+            size = (self.characters[i] - self.linked[i]) * (_IN_ARTICLE if in_article[i] else 1) * (_IN_COMMENTS if in_comments[i] else 1)
+            sizes[part[i]] = sizes.get(part[i], 0) + size
+        at, kept = max(sizes, key=sizes.__getitem__), set()
+        while at:
+            kept.add(at)
+            at = self.parents[at]
+        dropped = [False] * len(self.tags)
+        for i in range(1, len(self.tags)):
+            dropped[i] = dropped[self.parents[i]] or i in self.named and i not in kept
+            if dropped[i]:
+                self.characters[i] = self.linked[i] = self.count[i] = self.links[i] = 0
+        self.texts = [(i, text) for i, text in self.texts if not dropped[i]]
 
     def _add_text(self, open_: list[int], text: str) -> None:
         text = unescape(text)

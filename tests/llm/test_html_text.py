@@ -31,3 +31,13 @@ def test_links_lower_density():
     page = html_text._Page("<div><p>some text of a page</p></div><div><a>some text of a page</a></div>")
     dense = dict(zip(page.tags, page.densities()))
     assert dense["p"] > 0 == dense["a"]
+
+
+def test_wrappers_named_like_unwanted_parts_are_kept():
+    text = " ".join(["A sentence of the article, which is long enough to be one."] * 5)
+    side, comment = "<div class=sidebar><p>Beside the article.</p></div>", "<div class=comments><p>" + "A reader is of another opinion. " * 30 + "</p></div>"
+    for body in (f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>", f"<div><p>{text}</p></div>"):
+        for start, end in (("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='page has-sidebar'><div id=search-page>", "</div></div>"), ("<form id=aspnetForm><input>", "</form>")):
+            assert html_text.main_text(f"<body>{NOISE}{start}{body}{side}{comment}{end}") == text
+    teaser = "<div class=related><article><p>Another article.</p></article></div>"
+    assert html_text.main_text(f"<article><div class=has-sidebar><p>{text}</p></div>{teaser}</article>") == text
