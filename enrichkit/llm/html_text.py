@@ -4,8 +4,8 @@ Each element's density is its number of characters per tag, adjusted for
 links: many links, or much of the text in links, lower it.  The element whose
 children's densities have the largest sum holds the main text.  If it stands in
 an article element, the whole article is the main text.  Otherwise, elements
-beside it on the way up to the body belong to it if they are at least as dense
-as the thinnest element on that way.
+and loose text beside it on the way up to the body belong to it if little of their
+text is in links, however short they are.
 Elements that are menus, notices, adverts, forms or comments by their tag,
 role or class are left out before anything is counted.  A form or a class name
 such as ``has-sidebar`` may also belong to a wrapper around the article, so those
@@ -50,6 +50,8 @@ _NAMES = set(
 _COMMENTS = set("comment comments commentlist disqus respond replies".split())
 #: How much more text counts in an article or main element, and how much less in comments, when the largest part is sought.
 _IN_ARTICLE, _IN_COMMENTS = 10, 0.05
+#: The largest share of linked text in a block that belongs to the main text beside it.
+_LINKED = 1 / 3
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -204,11 +206,19 @@ def main_text(html: str | None) -> str:
     article = next((i for i in reversed(way) if page.tags[i] in ("article", "main")), None)
     chosen = [False] * len(dense)
     chosen[top if article is None else article] = True
-    threshold, on_way = min(dense[i] for i in way), set(way)
+    on_way = set(way)
+    loose = {} if article is not None else {i: [page.characters[i], page.linked[i]] for i in way[1:]}  # text on the way outside blocks
     for i in range(1, len(dense)):
-        beside = article is None and page.parents[i] in on_way and i not in on_way and dense[i] >= threshold > 0
-        chosen[i] = chosen[i] or chosen[page.parents[i]] or beside
-    return " ".join("".join(text if chosen[i] else " " for i, text in page.texts).split())
+        if page.parents[i] in loose and (i in on_way or page.tags[i] not in _INLINE):
+            loose[page.parents[i]][0] -= page.characters[i]
+            loose[page.parents[i]][1] -= page.linked[i]
+    kept = {i for i, (characters, linked) in loose.items() if linked <= _LINKED * characters}
+    for i in range(1, len(dense)):
+        above = page.parents[i]
+        if above in loose and i not in on_way:
+            chosen[i] = above in kept if page.tags[i] in _INLINE else page.linked[i] <= _LINKED * page.characters[i]
+        chosen[i] = chosen[i] or chosen[above]
+    return " ".join("".join(text if chosen[i] or i in kept else " " for i, text in page.texts).split())
 
 
 def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

@@ -41,3 +41,13 @@ def test_wrappers_named_like_unwanted_parts_are_kept():
             assert html_text.main_text(f"<body>{NOISE}{start}{body}{side}{comment}{end}") == text
     teaser = "<div class=related><article><p>Another article.</p></article></div>"
     assert html_text.main_text(f"<article><div class=has-sidebar><p>{text}</p></div>{teaser}</article>") == text
+
+
+def test_short_blocks_beside_the_densest_one_are_kept():
+    long, short = ("A long paragraph of the page. " * 10).strip(), ("A short paragraph here. " * 4).strip()
+    sections = f"<section>{f'<p>{long}</p>' * 5}</section><section><h2>Second part</h2>{f'<p>{short}</p>' * 2}</section>"
+    links = "<div><a href=/a>Another page of this site</a> <a href=/b>And one more page</a></div>"
+    page = f"<body>{NOISE}<h1>The heading</h1><div>{sections}</div>{links}</body>"
+    assert html_text.main_text(page) == " ".join(["The heading", *[long] * 5, "Second part", short, short])
+    loose = f"<body><div>Loose <b>text</b> with <a href=x>a link</a> before it.<div><p>{long}</p><p>{long}</p></div></div>{links}</body>"
+    assert html_text.main_text(loose) == f"Loose text with a link before it. {long} {long}"
