@@ -21,6 +21,8 @@ KEPT_PIECES = 600_000
 #: Bytes of text that are cut and encoded together.
 BATCH_BYTES = 4_000_000
 _BOUNDARY = re.compile(r"(?<=[^ ]) ")
+#: sentencepiece takes U+2581 for a space, and has tokens for runs of spaces.
+_MODEL_BOUNDARY = re.compile("(?<=[^ \u2581]) ")
 
 
 def byte_batches(texts: Sequence[str | None], most: int = BATCH_BYTES) -> Iterator[list[str]]:
@@ -42,6 +44,11 @@ def cut(text: str) -> list[str]:
     return _BOUNDARY.split(text) if "  " in text or text[:1] == " " else text.split(" ")
 
 
+def cut_for_model(text: str) -> list[str]:
+    """As ``cut``, for sentencepiece: a space after U+2581 stays in its piece."""
+    return _MODEL_BOUNDARY.split(text) if "\u2581" in text else cut(text)
+
+
 class _Numbers(dict):
     """Piece to number; a piece not seen before is added to ``new`` as it stands in the text."""
 
@@ -58,11 +65,12 @@ class PieceEncoder:
     """Token ids of whole texts.
 
     ``encode`` turns a list of pieces into their token ids, and ``space`` is
-    what it wants to see before a piece that had a space there.
+    what it wants to see before a piece that had a space there.  ``cut`` cuts a
+    text into pieces.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], space: str = " ", kept: int = KEPT_PIECES):
-        self.encode, self.space, self.kept = encode, space, kept
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], space: str = " ", kept: int = KEPT_PIECES, cut: Callable[[str], list[str]] = cut):
+        self.encode, self.space, self.kept, self.cut = encode, space, kept, cut
         self._forget()
 
     def _forget(self) -> None:
@@ -78,7 +86,7 @@ class PieceEncoder:
         for text in texts:
             before = len(numbers)
             if text:
-                head, *rest = cut(text)
+                head, *rest = self.cut(text)
                 numbers.append(self.first[head])
                 numbers += map(self.later.__getitem__, rest)
             counts.append(len(numbers) - before)
@@ -121,7 +129,7 @@ def piece_encoder(path: str) -> PieceEncoder:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         # The model itself puts a space before each text, so a piece needs none, and an empty one is a last space.
         last_space = model.encode("a ")[len(model.encode("a")) :]
-        return PieceEncoder(lambda pieces: [x if p else last_space for p, x in zip(pieces, model.encode(pieces, num_threads=1), strict=True)], "")
+        return PieceEncoder(lambda pieces: [x if p else last_space for p, x in zip(pieces, model.encode(pieces, num_threads=1), strict=True)], "", cut=cut_for_model)
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer
 

@@ -47,6 +47,14 @@ def test_pieces_are_forgotten_when_there_are_many():
         assert encoder.ids([text])[0].tolist() == encode(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_low_blocks_beside_spaces_count_as_in_whole_texts(name):
+    rng = random.Random(11)
+    made = ["load \u2581 \u2581 \u2583"] + ["".join(rng.choice("ab  \u2581\u2581\u2583.") for _ in range(rng.randrange(1, 30))) for _ in range(2000)]
+    encode = direct_ids(name)
+    assert piece_encoder(os.path.join(FOLDER, name)).lengths(made).tolist() == [len(encode(text)) for text in made]
+
+
 def test_any_id_is_read_directly():
     rng = random.Random(10)
     for n in (0, 1, 511, 512, 513, 5000):
