@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichkit.llm import contamination, html_text, language, mixing, quality, secrets, simhash, token_counts, token_files, topk
+from enrichkit.llm import contamination, html_text, language, mixing, packing, quality, secrets, simhash, token_counts, token_files, topk
 from enrichkit.llm.tables import table
 from enrichkit.session import run_folder
 
@@ -96,3 +96,10 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighted 1, 2, 3 in turn, takes of every document."""
     return mixing.mix_sources(table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every piece of every document lies after packing all of them into sequences of 4,096 tokens."""
+    pieces = packing.pack_documents(table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"), END_ID)
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
