@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichkit.llm import contamination, html_text, language, mixing, packing, quality, secrets, simhash, token_counts, token_files, topk
+from enrichkit.llm import alignment, contamination, html_text, language, mixing, packing, quality, secrets, simhash, token_counts, token_files, topk
 from enrichkit.llm.tables import table
 from enrichkit.session import run_folder
 
@@ -103,3 +103,12 @@ def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = packing.pack_documents(table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"), END_ID)
     length = (F.octet_length("ids") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common these alignments are in all."""
+    docs = table(spark, base_dir, "documents")
+    aligned = alignment.align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = alignment.with_link_counts(aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", "pairs", digest))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
