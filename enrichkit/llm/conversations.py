@@ -126,12 +126,14 @@ def edited_turns(turns: DataFrame) -> DataFrame:
     (role and text came before) or ``truncated`` (no closing punctuation).  ``gap`` counts the turn numbers
     missing before a turn, and ``illegal`` marks a role that may not follow the one before.
     """
-    rows = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))).repartition("conv_id")
+    # All that follows keeps to this one partitioning, by the very column that the windows name.
+    rows = turns.select(F.col("conv_id").cast("string").alias("conv_id"), "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+    rows = rows.repartition("conv_id")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     copies = Window.partitionBy("conv_id", "role", "text").orderBy("position")
     end, initial = F.right(F.rtrim("text", F.lit(_SPACE)), F.lit(1)), F.left("role", F.lit(1))
     rows = rows.select(
-        F.col("conv_id").cast("string").alias("conv_id"), "role", "text", initial.alias("initial"), end.alias("end"),
+        "conv_id", "role", "text", initial.alias("initial"), end.alias("end"),
         F.row_number().over(order).cast("long").alias("position"),
         F.lead(F.lit(1)).over(order).isNull().alias("last"),
         F.coalesce(F.greatest(F.col("turn") - F.lag("turn").over(order) - 1, F.lit(0)), F.lit(0)).cast("long").alias("gap"),
@@ -148,29 +150,27 @@ def edited_turns(turns: DataFrame) -> DataFrame:
 
 
 def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = ["gap", "blank", "duplicate", "truncated", "illegal", "cost"]
-    conversation, sums, audit, digest = None, None, [], None
+    names, counted = [c.split()[0] for c in SUMMARY.split(", ")], ["gap", "blank", "duplicate", "truncated", "illegal", "cost"]
+    conversation, sums, audit, digest, joint = None, [], [], None, ""
 
-    def finished() -> tuple:
-        return (conversation, *map(int, sums), "".join(audit), digest.hexdigest())
+    def finished() -> list[tuple]:
+        return [(conversation, *sums, "".join(audit), digest.hexdigest())] if audit else []
 
     for rows in batches:
         done = []
-        # A conversation's part of the batch is summed at once.
-        for _, part in rows.groupby(rows["starts"].cumsum(), sort=False):
-            if part["starts"].iloc[0]:
-                if audit:
-                    done.append(finished())
-                conversation, sums, audit, digest, empty = part["conv_id"].iloc[0], [0] * len(counts), [], hashlib.sha256(), True
-            sums = [a + b for a, b in zip(sums, part[counts].sum(), strict=True)]
-            audit.append("".join(part["edit"]))
-            for edit, role, text in zip(part["edit"], part["role"], part["text"], strict=True):
-                if edit != "D":
-                    digest.update(f"{'' if empty else chr(10)}{role}:{text}".encode())
-                    empty = False
-        yield pd.DataFrame(done, columns=[c.split()[0] for c in SUMMARY.split(", ")])
-    if audit:
-        yield pd.DataFrame([finished()], columns=[c.split()[0] for c in SUMMARY.split(", ")])
+        counts = zip(*(rows[c].astype(int) for c in counted), strict=True)
+        for starts, conv_id, edit, role, text, more in zip(rows["starts"], rows["conv_id"], rows["edit"], rows["role"], rows["text"], counts, strict=True):
+            if starts:
+                done += finished()
+                conversation, sums, audit, digest, joint = conv_id, [0] * len(counted), [], hashlib.sha256(), ""
+            if any(more):
+                sums = [a + b for a, b in zip(sums, more, strict=True)]
+            audit.append(edit)
+            if edit != "D":
+                digest.update(f"{joint}{role}:{text}".encode())
+                joint = "\n"
+        yield pd.DataFrame(done, columns=names)
+    yield pd.DataFrame(finished(), columns=names)
 
 
 def repair_summary(turns: DataFrame) -> DataFrame:

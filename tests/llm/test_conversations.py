@@ -67,6 +67,18 @@ def test_long_conversation_over_many_batches(spark):
     assert (found[7]["audit"], found[7]["cost"]) == ("D", 2)
 
 
+def test_conversations_stay_whole_over_many_partitions(spark):
+    rows = [(c, t, "user" if t % 2 == 0 else "assistant", f"Turn {t}.", None) for c in range(200) for t in range(6)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        summary = repair_summary(turns)
+        assert {(r["audit"], r["cost"]) for r in summary.collect()} == {("K" * 6, 0)} and summary.count() == 200
+        assert summary._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None, None), (None, 4, "user", "Same turn.", None), (None, 4, "assistant", "Same turn.", None), (None, 4, "user", "Same turn.", None)]
     [row] = repair_summary(spark.createDataFrame(rows, SCHEMA)).collect()
