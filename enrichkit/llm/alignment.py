@@ -35,6 +35,8 @@ from enrichkit.session import stored
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<struct<a: int, b: int, links: int>>"
 #: Tokens that are turned into Python objects at once.
 _AT_ONCE = 1 << 20
+#: Bytes of text that are aligned together; the joins need some hundred bytes of memory for each.
+_BATCH_BYTES = 1_000_000
 
 
 @cache
@@ -121,7 +123,8 @@ class _Aligner:
         ends = np.cumsum(self.a.counts + self.b.counts)
         mark = np.where(np.diff(part, append=0) == 0, 0, 1 + part % 2)
         mark[ends[ends > 0] - 1] = 3
-        return [_joined("", self.names, (mark * self.size + ids)[i:j]) for i, j in zip([0, *ends[:-1]], ends, strict=True)]
+        named = mark * self.size + ids
+        return [_joined("", self.names, named[i:j]) for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 def align_tokens(docs: DataFrame, a: str, b: str) -> DataFrame:
@@ -139,7 +142,7 @@ def align_tokens(docs: DataFrame, a: str, b: str) -> DataFrame:
         row, aligner = TaskContext.get().partitionId() << 33, _Aligner(a, b)
         for batch in batches:
             at = 0
-            for texts in byte_batches(batch["text"].to_pylist()):
+            for texts in byte_batches(batch["text"].to_pylist(), _BATCH_BYTES):
                 numbers = pa.array(np.arange(row, row + len(texts)))
                 columns = [numbers, batch["doc_id"].slice(at, len(texts)), *aligner.rows(texts)]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_a", "n_b", "n_groups", "groups", "pairs"])
