@@ -9,8 +9,9 @@ document may lack, hence every match shares at least one of them with the
 item, and looking up a document's hashes among the sketches misses none.  What
 is found is then verified on the shingles themselves.
 
-Words are runs of letters and digits, lower-cased; a text of fewer than five
-words is one shingle, so a very short item matches only an equally short text.
+Words are runs of letters and digits, lower-cased.  An item of fewer than five
+words is one shingle, found wherever these words stand in a row; leave items that
+are mere names or single words out of ``items`` if their mention is no leak.
 
 Defined results for unusual rows: null texts and texts without a word match
 nothing; a repeated document row is reported once; items with equal texts are
@@ -42,6 +43,11 @@ def shingles(text: str = "text", words: int = SHINGLE_WORDS) -> Column:
     return F.array_distinct(_each_shingle(text, words, lambda w, i: F.array_join(F.slice(w, i + 1, words), " ")))
 
 
+def _over_lengths(make, lengths: list[int]) -> Column:
+    """The items of ``make("text", words)`` for each of ``lengths``; null arrays count as empty."""
+    return F.flatten(F.array_compact(F.array(*(make("text", words) for words in lengths))))
+
+
 def shingle_hashes(text: str = "text", words: int = SHINGLE_WORDS) -> Column:
     """A hash for every word shingle of column ``text``."""
     return _each_shingle(text, words, lambda w, i: F.xxhash64(*[F.get(w, i + k) for k in range(words)]))
@@ -66,15 +72,18 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     items = items.select("item_id", "text").distinct()
+    # Documents are also cut into shingles of the lengths of shorter items: at most four more.
+    size = F.size(F.filter(F.split("text", r"[^\p{L}\p{N}]+"), lambda w: w != ""))
+    lengths = [words, *(r["n"] for r in items.select(size.alias("n")).where((F.col("n") > 0) & (F.col("n") < words)).distinct().orderBy("n").collect())]
     sketches = stored(item_sketches(items, containment, words), "item-sketches")
-    hashed = texts.select("doc_id", "text_key", F.explode(shingle_hashes("text", words)).alias("hash"))
+    hashed = texts.select("doc_id", "text_key", F.explode(_over_lengths(shingle_hashes, lengths)).alias("hash"))
     found = stored(hashed.join(sketches, "hash").select("doc_id", "text_key").distinct(), "candidate-documents")
 
     wanted = items.select("item_id", shingles("text", words).alias("own"))
     wanted = stored(wanted.select("item_id", F.size("own").alias("size"), F.explode("own").alias("shingle")), "item-shingles")
     same = F.col("t.text_key").eqNullSafe(F.col("f.text_key")) & F.col("t.doc_id").eqNullSafe(F.col("f.doc_id"))
     suspects = texts.alias("t").join(found.alias("f"), same, "left_semi")
-    held = suspects.select("doc_id", "text_key", F.explode(shingles("text", words)).alias("shingle"))
+    held = suspects.select("doc_id", "text_key", F.explode(_over_lengths(shingles, lengths)).alias("shingle"))
     shared = held.join(wanted, "shingle").groupBy("doc_id", "text_key", "item_id", "size").agg(F.countDistinct("shingle").alias("shared"))
     part = (F.col("shared") / F.col("size")).alias("containment")
     return shared.select("doc_id", "text_key", "item_id", part).where(F.col("containment") >= containment)

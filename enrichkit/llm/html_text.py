@@ -3,7 +3,8 @@
 Each element's density is its number of characters per tag, adjusted for
 links: many links, or much of the text in links, lower it.  The element whose
 children's densities have the largest sum holds the main text.  If it stands in
-an article element, the whole article is the main text.  Otherwise, elements
+an article element, the whole article is the main text, with the articles beside it
+that aren't mostly links.  Otherwise, elements
 and loose text beside it on the way up to the body belong to it if little of their
 text is in links, however short they are.
 Elements that are menus, notices, adverts, forms or comments by their tag,
@@ -28,13 +29,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg|math)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg|annotation(?:-xml)?)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?=>)|[^>]*)>?|<[!?/][^>]*>?",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = set("a abbr acronym b bdi bdo big cite code data dfn del em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = set(
+    "a abbr acronym b bdi bdo big cite code data dfn del em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    # formulas, whose parts are read as one run of text
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle mpadded mfenced menclose msub msup msubsup munder mover munderover".split()
+)
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that an unclosed one inside them doesn't reach beyond.
 _HOLDERS = set("html body table ul ol dl div section article main blockquote td th aside nav header footer form figure".split())
@@ -85,6 +90,7 @@ class _Page:
     def __init__(self, html: str):
         self.tags, self.parents, self.texts = ["body"], [0], []
         self.characters, self.linked, self.count, self.links = [0], [0], [0], [0]
+        self.in_link, self.in_article = [False], [False]  # whether a link, or an article or main element, is open there
         self.named = {}  # elements that may have to be left out, with their names
         open_, hidden, at = [0], [], 0  # hidden: tags open inside a left-out element, itself included
         for m in _MARKUP.finditer(html):
@@ -111,7 +117,10 @@ class _Page:
             else:
                 if tag not in _INLINE:
                     self._close_implied(open_, tag)
-                if _is_left_out(tag, m["attributes"]):
+                elif tag == "a":
+                    self._close(open_, tag)
+                # An article's own header holds its heading.
+                if _is_left_out(tag, m["attributes"]) and not (tag == "header" and self.in_article[open_[-1]]):
                     hidden = [tag]
                     continue
                 self.tags.append(tag)
@@ -120,6 +129,9 @@ class _Page:
                     counts.append(0)
                 self.count.append(1)
                 self.links[-1] = int(tag == "a")
+                # An anchor with a name only is a place to jump to.
+                self.in_link.append(self.in_link[open_[-1]] or tag == "a" and ("href" in m["attributes"].lower() or not m["attributes"].strip()))
+                self.in_article.append(self.in_article[open_[-1]] or tag in ("article", "main"))
                 open_.append(len(self.tags) - 1)
                 if names := _names(tag, m["attributes"]):
                     self.named[open_[-1]] = names
@@ -133,13 +145,12 @@ class _Page:
 
         A part is what stands in a named element, or in none, but not in another named one inside it.
         """
-        part, in_article, in_comments, sizes = [0], [False], [False], {0: self.characters[0] - self.linked[0]}
+        part, in_comments, sizes = [0], [False], {0: self.characters[0] - self.linked[0]}
         for i in range(1, len(self.tags)):
             above = self.parents[i]
             part.append(i if i in self.named else part[above])
-            in_article.append(in_article[above] or self.tags[i] in ("article", "main"))
             in_comments.append(in_comments[above] or not _COMMENTS.isdisjoint(self.named.get(i, ())))
-            size = (self.characters[i] - self.linked[i]) * (_IN_ARTICLE if in_article[i] else 1) * (_IN_COMMENTS if in_comments[i] else 1)
+            size = (self.characters[i] - self.linked[i]) * (_IN_ARTICLE if self.in_article[i] else 1) * (_IN_COMMENTS if in_comments[i] else 1)
             sizes[part[i]] = sizes.get(part[i], 0) + size
         at, kept = max(sizes, key=sizes.__getitem__), set()
         while at:
@@ -157,7 +168,7 @@ class _Page:
         self.texts.append((open_[-1], text))
         size = len(text.strip())
         self.characters[open_[-1]] += size
-        if any(self.tags[i] == "a" for i in open_[-4:]):
+        if self.in_link[open_[-1]]:
             self.linked[open_[-1]] += size
 
     def _close(self, open_: list[int], tag: str) -> None:
@@ -206,6 +217,10 @@ def main_text(html: str | None) -> str:
     article = next((i for i in reversed(way) if page.tags[i] in ("article", "main")), None)
     chosen = [False] * len(dense)
     chosen[top if article is None else article] = True
+    if article is not None:  # those beside it are parts of the page's text too, unless they are lists of links
+        for i in range(1, len(dense)):
+            if page.tags[i] == "article" and page.parents[i] == page.parents[article] and page.linked[i] <= _LINKED * page.characters[i]:
+                chosen[i] = True
     on_way = set(way)
     loose = {} if article is not None else {i: [page.characters[i], page.linked[i]] for i in way[1:]}  # text on the way outside blocks
     for i in range(1, len(dense)):

@@ -7,7 +7,8 @@ moved, and one that the profile lacks counts as moved by the profile's length.
 
 Defined results for unusual rows: a null text, or one without any letter, is
 ``und`` with score 0; ties go to the language that sorts first; without any
-labelled text every document is ``und``; an empty table gives an empty
+labelled text every document is ``und``, and a filter drops only those without
+a letter; an empty table gives an empty
 result.  Other columns are passed through untouched.
 """
 
@@ -126,6 +127,8 @@ def with_language(docs: DataFrame, profiles: Profiles, name: str = "language") -
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """``docs`` without those that have no recognisable language."""
+    """``docs`` without those that have no recognisable language; as long as none was learned, those with a letter stay."""
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(docs, "language")
     return with_language(docs, profiles, name).where(F.col(name)["lang_pred"] != UNKNOWN).drop(name)

@@ -2,7 +2,8 @@
 
 Sizes are counted in words.  Every source's documents stand in a seeded order
 and are cut into blocks of equally many words.  The mix's blocks go to sources
-by highest quotients: target / 1, target / 3, target / 5 and so on.  A source
+by highest quotients: target / 1, target / 3, target / 5 and so on; what a source
+still lacks is less than a block and is taken in single words.  A source
 deals its blocks over its shards in the same way, and a shard takes its quota
 from a seeded block on, starting over after its last word.  So any block is
 taken at most once more than any other, and few documents are taken in part.
@@ -114,10 +115,14 @@ def mix_sources(
     for r in placed.groupBy("source", "shard").agg(F.sum("size").alias("size")).orderBy("shard").collect():
         held.setdefault(r["source"], []).append((r["shard"], r["size"]))
     quotas = []
-    for source, seats in zip(sources, blocks, strict=True):
+    for source, size, target, seats in zip(sources, sizes, targets, blocks, strict=True):
         own = np.array([n for _, n in held[source]], np.int64)
         won = apportion(own, int(seats), repeats * own // block_words)
-        quotas += [(source, shard, int(n), int(q) * block_words) for (shard, n), q in zip(held[source], won, strict=True)]
+        rest = min(round(target), repeats * int(size)) - int(won.sum()) * block_words
+        for (shard, n), q in zip(held[source], won.tolist(), strict=True):
+            more = max(0, min(rest, repeats * n - q * block_words))
+            quotas.append((source, shard, n, q * block_words + more))
+            rest -= more
     quota = spark.createDataFrame(quotas, "source string, shard int, shard_size long, quota long")
 
     same = placed["source"].eqNullSafe(quota["source"]) & (placed["shard"] == quota["shard"])

@@ -29,6 +29,7 @@ def test_languages_of_texts_not_learned_from(spark):
     assert left.columns == docs.columns and left.count() == len(fresh) + 1
     assert language.keep_identified(docs.limit(0), profiles).count() == 0
     nothing = language.learn_profiles(labelled.limit(0))
+    assert language.keep_identified(docs, nothing).count() == len(fresh) + 1
     assert {r["l"]["lang_pred"] for r in language.with_language(docs, nothing, "l").collect()} == {"und"}
 
 

@@ -27,6 +27,21 @@ def test_main_text(spark):
     assert html_text.with_main_text(pages.limit(0)).count() == 0
 
 
+def test_deeply_nested_links_are_links():
+    text = ("A long paragraph of the page. " * 10).strip()
+    teasers = "<div>" + "".join(f"<a href=/{i}><div><div><span><b><i>Teaser number {i} of this list of pages</i></b></span></div></div></a>" for i in range(5)) + "</div>"
+    assert html_text.main_text(f"<body><div><p>{text}</p><p>{text}</p></div>{teasers}") == f"{text} {text}"
+    assert html_text.main_text(f"<body><a name=top><div><p>{text}</p><p>{text}</p></div>") == f"{text} {text}"
+
+
+def test_formulas_headings_and_sibling_articles_are_kept():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert html_text.main_text(f"<article><header><h1>Title</h1></header><p>So {formula} holds.</p></article>") == "Title So x=2 holds."
+    first, second = (f"This is a paragraph of the {name} article." for name in ("first", "second"))
+    articles = "".join(f"<article>{f'<p>{text}</p>' * 4}</article>" for text in (first, second))
+    assert html_text.main_text(f"<header>Site name</header>{articles}<article><a href=x>More of this</a></article>") == " ".join([first] * 4 + [second] * 4)
+
+
 def test_links_lower_density():
     page = html_text._Page("<div><p>some text of a page</p></div><div><a>some text of a page</a></div>")
     dense = dict(zip(page.tags, page.densities()))

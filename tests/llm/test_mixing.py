@@ -39,11 +39,17 @@ def test_sources_come_near_their_targets(spark):
         for source in ("a", "b", "c", "d", None):
             own = [r for r in rows if r["source"] == source]
             assert own[0]["source_size"] == sum(r["size"] for r in own)
-            assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 2 * mixing.BLOCK_WORDS
+            assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= mixing.BLOCK_WORDS
         assert all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
         assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs.repartition(3), shard_words=shard_words).collect()))
 
 
+def test_tiny_sources_give_their_share(spark):
+    docs = spark.createDataFrame([(1, "one two three four five", "tiny"), (2, "w " * 4_000, "large")], "doc_id long, text string, source string")
+    taken = {r["doc_id"]: (r["target"], r["taken"]) for r in mixing.mix_sources(docs).collect()}
+    assert taken[1] == (15, 15) and abs(taken[2][1] - taken[2][0]) <= mixing.BLOCK_WORDS
+
+
 def test_documents_are_taken_whole(spark):
     docs = made_up_docs(spark)
     mixed = mixing.mixed_documents(docs)
