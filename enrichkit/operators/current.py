@@ -46,6 +46,10 @@ REPORT_COLUMNS = [
 ]
 
 
+# What a flight's history tells of each version.
+HISTORY_COLUMNS = ("situacao_voo", "partida_real", "chegada_real")
+
+
 def is_usable() -> Column:
     """A record can be keyed: it has a scheduled departure and a flight number."""
     return F.col("partida_prevista").isNotNull() & F.coalesce(F.length(F.trim("numero_voo")) > 0, F.lit(False))
@@ -116,8 +120,8 @@ def merge_current(current: DataFrame, new_versions: DataFrame) -> DataFrame:
     return agg.select(*KEY, *[F.col("v." + c).alias(c) for c in VERSION_COLUMNS], "versions")
 
 
-def flight_history(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Every version of every flight with its validity interval.
+def flight_history(feed: DataFrame, bucket_seconds: int = 3600, columns: tuple[str, ...] = HISTORY_COLUMNS) -> DataFrame:
+    """Every version of every flight with its validity interval and the stored ``columns``.
 
     Versions of a key are ordered by (registrado_em, registro_id); each is
     valid from its own registration until the next version's, the last one
@@ -146,9 +150,7 @@ def flight_history(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         "_bucket",
         F.row_number().over(in_bucket).alias("_rn"),
         "registro_id",
-        "situacao_voo",
-        "partida_real",
-        "chegada_real",
+        *columns,
         F.col("registrado_em").alias("valid_from"),
         F.lead("registrado_em").over(in_bucket).alias("_next_in_bucket"),
     )
@@ -172,9 +174,7 @@ def flight_history(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         *KEY,
         (F.col("_before") + F.col("_rn")).cast("int").alias("version_no"),
         "registro_id",
-        "situacao_voo",
-        "partida_real",
-        "chegada_real",
+        *columns,
         "valid_from",
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),

@@ -107,7 +107,7 @@ def infer_answers(docs: DataFrame, model: Model, model_name: str = "caller-model
 
     ``model`` maps a batch of prompts to a batch of answers (same length);
     its exceptions fail the job.  NULL and empty documents are not sent and
-    get a NULL answer.  Output: doc_id, model, prompt_sha256, answer.
+    get a NULL answer.  Output: doc_id, model, answer.
     """
     texts = (
         docs.where(has_document())
@@ -128,5 +128,5 @@ def infer_answers(docs: DataFrame, model: Model, model_name: str = "caller-model
     answers = texts.mapInPandas(ask, "text_sha256 string, answer string")
     keyed = docs.select("doc_id", F.when(has_document(), text_key()).alias("text_sha256"))
     return keyed.join(answers, "text_sha256", "left").select(
-        "doc_id", F.lit(model_name).alias("model"), F.col("text_sha256").alias("prompt_sha256"), "answer"
+        "doc_id", F.lit(model_name).alias("model"), "answer"
     )

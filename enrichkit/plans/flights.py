@@ -186,3 +186,12 @@ def export_disrupted_flights(spark: SparkSession, base_dir: str, out_dir: str |
         "sigla_icao_aeroporto_origem", "sigla_icao_aeroporto_destino", "kind",
     )
 
+
+def search_answers_as_of_call(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted logged search and flight: whether it was answered when the search was made, and whether it is now."""
+    searches = _searches(spark, base_dir).where(flights.rejection_reason().isNull())
+    answers = []
+    for market, name in MARKET_TABLES.items():
+        valid = flights.valid_searches(searches.where(F.col("market") == market))
+        answers.append(flights.answers_as_of_call(read_table(spark, base_dir, name).select(*cur.REPORT_COLUMNS), valid))
+    return answers[0].unionByName(answers[1])

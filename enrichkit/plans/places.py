@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from enrichkit.functions.codes import cep_norm, mx_code
 from enrichkit.functions.dates import strict_date
 from enrichkit.operators import geocode as geo
+from enrichkit.operators import nearest
 from enrichkit.operators import weather as wx
 from enrichkit.sources import read_table
 
@@ -182,3 +183,8 @@ def weather_response_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def rain_summary_by_place(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days, rainy days, hottest day and total precipitation per service and place."""
     return wx.rain_summary(daily_weather(spark, base_dir))
+
+
+def nearest_place_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The forecast of the nearest place with stored weather for each request's travel day, and how far away that is."""
+    return nearest.nearest_place_weather(_requests(spark, base_dir), daily_weather(spark, base_dir))

@@ -36,6 +36,9 @@ from enrichkit.plans.flights import current_flights
 from enrichkit.plans.places import cep_lookup, daily_weather, mx_lookup
 from enrichkit.sources import read_table
 
+# A backslash before an ordinary character stands for that character, as in the DataFrame search.
+VALID_PATTERN = r"regexp_replace(%s, r'(\\[\\%%_])|\\(.)|(\\)$', '$1$2$3$3')"
+
 SEARCH_COMMENT = (
     "Flights cancelled or more than two hours late, scheduled between start and end "
     "(inclusive), from origin to destination (case-insensitive LIKE patterns)."
@@ -55,8 +58,8 @@ RETURN SELECT {", ".join(FLIGHT_COLUMNS)}
 FROM {view}
 WHERE disrupted
   AND partida_prevista BETWEEN CAST(start_date AS {ts}) AND CAST(end_date AS {ts})
-  AND sigla_icao_aeroporto_origem ILIKE sigla_icao_aero_origem
-  AND sigla_icao_aeroporto_destino ILIKE sigla_icao_aero_destino
+  AND sigla_icao_aeroporto_origem ILIKE {VALID_PATTERN % "sigla_icao_aero_origem"}
+  AND sigla_icao_aeroporto_destino ILIKE {VALID_PATTERN % "sigla_icao_aero_destino"}
 """
 
 
