@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from enrichkit.operators import current as cur
-from enrichkit.operators import airports, flight_stats, routes, weather
+from enrichkit.operators import airports, flight_stats, journeys, routes, weather
 from enrichkit.plans.flights import current_flights, current_flights_both
 from enrichkit.sources import read_table
 
@@ -90,3 +90,9 @@ def weather_disruption_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     daily = weather.build_daily_weather(read_table(spark, base_dir, "airport_weather_fetches"))
     current = current_flights_both(spark, base_dir, cur.REPORT_COLUMNS)
     return airports.weather_disruption(current, read_table(spark, base_dir, "airports"), daily)
+
+
+def earliest_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How soon travellers of customer requests can reach their destination, with connections and by a single flight."""
+    flights = current_flights_both(spark, base_dir, cur.REPORT_COLUMNS)
+    return journeys.earliest_arrivals(flights, read_table(spark, base_dir, "airports"), read_table(spark, base_dir, "customer_requests"))

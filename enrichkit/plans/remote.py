@@ -37,7 +37,7 @@ def fetch_backlog_responses(spark: SparkSession, base_dir: str, transport: remot
 
     One call per distinct key, spread over ``partitions`` tasks.  The responses are appended to
     ``cep_fetches``, ``mx_postal_fetches`` and ``weather_fetches`` in ``store``, in the form of these tables.
-    Returns all responses in ``store``: service, key, fetch_id, fetched_at, status, body.
+    Returns all responses in ``store``: service, key, fetch_id, url, fetched_at, status, body.
     """
     store, requests = store or run_folder(spark, "responses"), read_table(spark, base_dir, "customer_requests")
     cep = requests.select(cep_norm("cep").alias("cep")).where("cep IS NOT NULL")
@@ -60,7 +60,7 @@ def fetch_backlog_responses(spark: SparkSession, base_dir: str, transport: remot
         rows = _fetch_missing(spark, base_dir, store, table, missing, url, transport, partitions)
         if service == "forecast":
             rows = rows.where("service = 'forecast'")
-        found.append(rows.select(F.lit(service).alias("service"), F.concat_ws(",", *key).alias("key"), "fetch_id", "fetched_at", "status", "body"))
+        found.append(rows.select(F.lit(service).alias("service"), F.concat_ws(",", *key).alias("key"), "fetch_id", url.alias("url"), "fetched_at", "status", "body"))
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 
