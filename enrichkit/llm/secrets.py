@@ -27,15 +27,16 @@ _NAME = r"(password|passwd|secret|token|api_?key)"
 _ASSIGN = re.compile(_NAME + r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Names of credentials, also as parts of longer names, and what may stand between them and the value.
+#: Names of credentials, also as parts of longer names.
 #: ``pass``, ``auth`` and ``bearer`` are parts of common words, so only a sign, a digit or a capital may set them off.
-#: The value is only looked at, so that a name in it is tried as well.
 _CONTEXT = re.compile(
     r"(?=[pstacb])(?:pass(?:word|wd|phrase|code)|pwd|secret(?!ar[iy])|token|credential|(?:api|access|private|secret)[ _-]?key"
-    r"|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))(?:pass|bearer|auth(?:orization)?)(?:(?![a-z])|(?-i:(?<=[a-z])(?=[A-Z]))))"
-    r"\w{0,40}+[\"']?\s{0,3}(?:is\b|[:=]{1,2}|=>|\s)\s{0,3}[\"'`]?(?=[^\s\"'`<>,;]{8})",
+    r"|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))(?:pass|bearer|auth(?:orization)?)(?:(?![a-z])|(?-i:(?<=[a-z])(?=[A-Z]))))",
     re.IGNORECASE | re.ASCII,
 )
+_NAME_END = re.compile(r"\w*+", re.ASCII)
+#: What may stand between the end of a name and the value.  The value is only looked at, so that a name in it is tried as well.
+_LINK = re.compile(r"[\"']?(?:\s*+(?:is\b|[:=]{1,2}|=>)\s*+|\s++)[\"'`]?(?=[^\s\"'`<>,;]{8})", re.IGNORECASE | re.ASCII)
 _VALUE = re.compile(r"[^\s\"'`<>,;]+", re.ASCII)
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "credential")
@@ -73,8 +74,12 @@ _FOLLOWERS = (
 ).split()
 _PAIRS = {part[0] + letter for part in _FOLLOWERS for letter in part[1:]}
 _WORD = re.compile(r"[^\W\d_]{4,24}(?![^\W\d_])")
-#: Such a word is one of some thirty thousand.
-_WORD_LIKE = 4.5
+#: Such a word is one of some thirty thousand; one joined to another by a sign, as in prose or a path, mostly follows from it.
+_WORD_LIKE, _JOINED = 4.5, 1.5
+_JOINT = re.compile(r"(?<=[^\W\d_])[-/_.&+](?=[^\W\d_]{4})")
+#: The site of an address.
+_SITE = re.compile(r"(?:[a-z][a-z0-9+.-]{1,15}://)?+(?:[a-z0-9-]{1,63}\.){1,5}[a-z]{2,10}(?:/|$)", re.IGNORECASE | re.ASCII)
+_SITE_COST = 2.5
 #: Signs that end a sentence or close a bracket behind a value.
 _CLOSING = ".:!?)]}"
 
@@ -108,7 +113,11 @@ def guess_cost(value: str) -> float:
                 case = 0 if value[i:j].islower() else 0.5
                 reach(j, base + _SEGMENT + log10(rank + 1) + case + 0.5 * (low[i:j] not in _RANKS))
         if (i == 0 or not value[i - 1].isalpha()) and (word := _WORD.match(value, i)) and _is_word_like(word[0]):
-            reach(word.end(), base + _SEGMENT + _WORD_LIKE)
+            reach(word.end(), base + _SEGMENT + (_JOINED if i and value[i - 1] in "-/_.&+" else _WORD_LIKE))
+        if _JOINT.match(value, i):
+            reach(i + 1, base + _SEGMENT)
+        if i == 0 and (site := _SITE.match(value)):
+            reach(site.end(), _SITE_COST)
         if date := _DATE.match(value, i):
             reach(date.end(), base + _SEGMENT + (2.0 if len(date[0]) == 4 else 4.3))
         if i >= repeat:
@@ -125,6 +134,17 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def _values(text: str) -> Iterator[int]:
+    """Where values start that follow the name of a credential."""
+    at = 0
+    while name := _CONTEXT.search(text, at):
+        # Names that end together share what follows them, so each run of letters is read once.
+        at = _NAME_END.match(text, name.end()).end()
+        if link := _LINK.match(text, at):
+            at = link.end()
+            yield at
+
+
 def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by start and then kind."""
     text = text or ""
@@ -134,8 +154,7 @@ def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[str, int, i
     known = sorted((start, end) for _, start, end in spans)
     ends = [end for _, end in known]
     end = judged = 0  # where the running value and the last secret one end
-    for m in _CONTEXT.finditer(text):
-        start = m.end()
+    for start in _values(text):
         if start < judged:
             continue
         if start >= end:  # values that start in one another end together
