@@ -22,3 +22,18 @@ def nfc_lower(col: Column | str) -> Column:
     callers apply it after aggregation has shrunk the data where they can.
     """
     return _nfc_lower(F.col(col) if isinstance(col, str) else col)
+
+
+@F.pandas_udf(T.StringType())
+def _without_accents(s: pd.Series) -> pd.Series:
+    import unicodedata
+
+    def plain(text: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
+
+    return s.map(plain, na_action="ignore")
+
+
+def without_accents(col: Column | str) -> Column:
+    """The text decomposed (Unicode NFD), with its combining marks dropped."""
+    return _without_accents(F.col(col) if isinstance(col, str) else col)

@@ -68,8 +68,9 @@ def disruption_by_airline_month(current: DataFrame) -> DataFrame:
     )
 
 
-def _delays(current: DataFrame) -> DataFrame:
+def _delays(current: DataFrame, *carried: str) -> DataFrame:
     return current.where(F.col("partida_real").isNotNull() & F.col("partida_prevista").isNotNull()).select(
+        *carried,
         airport("sigla_icao_aeroporto_origem").alias("origin"),
         minutes_between("partida_real", "partida_prevista").alias("delay"),
     )
@@ -110,6 +111,25 @@ def approx_delay_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
+def delay_summaries(current: DataFrame, size: int = 4096) -> DataFrame:
+    """One quantile sketch of the departure delays per origin and wall-clock day, with its number of flights.
+
+    Sketches merge, so percentiles of any span of days come from this table alone.  A sketch holds about ``size``
+    delays however many flights it stands for.  At the default a merged rank is off by about 0.1% of the flights,
+    and by nothing while a span has fewer flights than ``size``.
+    """
+    delays = _delays(current.withColumn("day", F.to_date("partida_prevista")), "day")
+    return delays.groupBy("origin", "day").agg(F.count(F.lit(1)).alias("flights"), F.kll_sketch_agg_double("delay", size).alias("delays"))
+
+
+def moving_delay_percentiles(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Delay percentiles per origin over the ``days`` calendar days that end with each day that has flights."""
+    window = Window.partitionBy("origin").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    merged = summaries.select("origin", "day", F.sum("flights").over(window).alias("flights"), F.kll_merge_agg_double("delays").over(window).alias("delays"))
+    percentiles = [F.kll_sketch_get_quantile_double("delays", F.lit(p)).alias(name) for name, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]
+    return merged.select("origin", "day", "flights", *percentiles)
+
+
 def daily_disruptions(current: DataFrame) -> DataFrame:
     """Flights and disrupted flights per origin and wall-clock day."""
     return current.groupBy(

@@ -149,9 +149,14 @@ def _names_per_document(products: DataFrame) -> DataFrame:
     return pairs.select("doc_id", nfc_lower("product").alias("name")).distinct()
 
 
+def documents_per_name(products: DataFrame) -> DataFrame:
+    """Every product name (NFC, lower case) with the number of documents that have it."""
+    return _names_per_document(products).groupBy("name").agg(F.count(F.lit(1)).alias("documents"))
+
+
 def top_products(products: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` names (NFC, lower case) found in the most documents."""
-    per_name = _names_per_document(products).groupBy("name").agg(F.count(F.lit(1)).alias("documents"))
+    per_name = documents_per_name(products)
     order = [F.col("documents").desc(), F.col("name").asc()]
     top = per_name.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "name", "documents")

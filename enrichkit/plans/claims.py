@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichkit.functions.codes import cpf_digits
 from enrichkit.functions.dates import strict_date
 from enrichkit.functions.flights import airport, disruption_kind, is_disrupted
 from enrichkit.operators import current as cur
 from enrichkit.operators import invoices as inv
+from enrichkit.operators.components import component_labels
 from enrichkit.plans.flights import current_flights_both
 from enrichkit.plans.invoices import invoice_products
 from enrichkit.plans.places import cep_lookup, daily_weather, enrich_customer_requests, enrich_requests
@@ -90,3 +92,30 @@ def claim_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
             F.when(F.col("doc_id").isNotNull(), F.coalesce("n_products", F.lit(0))).cast("bigint").alias("products"),
         )
     )
+
+
+def link_requests(requests: DataFrame, docs: DataFrame, replies: DataFrame) -> DataFrame:
+    """Group the requests that name an invoice by what their invoices share: the document, its text or a buyer.
+
+    Every document is linked to the smallest one with the same text or buyer, so a text sent
+    thousands of times gives thousands of links, not all pairs.  Only documents that a request names link others.
+    """
+    named = stored(requests.where(F.col("doc_id").isNotNull()).select("request_id", "doc_id"), "invoice-requests")
+    docs = stored(docs.join(named, "doc_id", "left_semi"), "named-invoices")
+    records = inv.extract_invoices(docs, replies.join(named, "doc_id", "left_semi"))
+    shared = docs.where(inv.has_document()).select("doc_id", inv.text_key().alias("shared")).unionByName(
+        records.select("doc_id", cpf_digits("cpf").alias("shared")).where("shared IS NOT NULL")
+    )
+    shared = stored(shared, "shared-marks")
+    first = shared.groupBy("shared").agg(F.min("doc_id").alias("b"))
+    labels = component_labels(shared.join(first, "shared").select(F.col("doc_id").alias("a"), "b")).withColumnRenamed("node", "doc_id")
+    grouped = stored(named.join(labels, "doc_id", "left").select("request_id", "doc_id", F.coalesce("label", "doc_id").alias("label")), "request-groups")
+    groups = grouped.groupBy("label").agg(
+        F.min("request_id").alias("group_id"), F.count("*").alias("requests"), F.count_distinct("doc_id").alias("documents")
+    )
+    return grouped.join(groups, "label").select("request_id", "group_id", "requests", "documents")
+
+
+def linked_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that rest on the same invoice or buyer, to find purchases that support several claims."""
+    return link_requests(*(read_table(spark, base_dir, name) for name in ("customer_requests", "invoice_docs", "model_replies")))

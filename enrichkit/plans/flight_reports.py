@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from enrichkit.operators import current as cur
 from enrichkit.operators import airports, flight_stats, journeys, routes, weather
 from enrichkit.plans.flights import current_flights, current_flights_both
+from enrichkit.session import stored
 from enrichkit.sources import read_table
 
 
@@ -96,3 +97,14 @@ def earliest_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """How soon travellers of customer requests can reach their destination, with connections and by a single flight."""
     flights = current_flights_both(spark, base_dir, cur.REPORT_COLUMNS)
     return journeys.earliest_arrivals(flights, read_table(spark, base_dir, "airports"), read_table(spark, base_dir, "customer_requests"))
+
+
+def moving_delay_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departure-delay percentiles per origin over the last 30 days, from stored daily summaries."""
+    return flight_stats.moving_delay_percentiles(stored(flight_stats.delay_summaries(_br(spark, base_dir)), "delay-summaries"))
+
+
+def airports_disrupted_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of airports that tend to have unusually many disrupted flights on the same days."""
+    current = current_flights_both(spark, base_dir, cur.REPORT_COLUMNS)
+    return airports.disrupted_together(stored(flight_stats.daily_disruptions(current), "daily-disruptions"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from enrichkit.functions.codes import cpf_digits
 from enrichkit.functions.dates import utc_date
 from enrichkit.operators import invoices as inv
+from enrichkit.operators import product_names
 from enrichkit.sources import read_table
 
 
@@ -48,6 +49,11 @@ def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.top_products(invoice_products(spark, base_dir), 20)
 
 
+def canonical_product_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product name with the most frequent spelling among its variants."""
+    return product_names.canonical_names(inv.documents_per_name(invoice_products(spark, base_dir)))
+
+
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequently mentioned product names with their mention counts."""
     return inv.frequent_products(invoice_products(spark, base_dir))
