@@ -7,8 +7,9 @@ candidates that can't reach the query's k-th best score any more are dropped,
 and the next slice is read for the others alone.
 
 Vectors hold whole numbers, so scores are exact while they stay below 2**53.
-Every query block meets every candidate block; a task handles one query block
-and a bounded run of candidate blocks, and returns k rows a query.
+Queries are gathered into full blocks of their own.  Every query block meets every
+candidate block; a task handles one query block and a bounded run of candidate
+blocks, and returns k rows a query.
 
 Defined results for unusual rows: vectors that are null or hold a null, NaN or
 infinite component take no part, nor do rows without ``vec_id``; vectors of
@@ -33,7 +34,10 @@ BLOCK_VECTORS = 8_192
 RUN_BLOCKS = 128
 #: Dimensions added up between two bounds.
 SLICE = 16
-_BLOCK = "block long, run int, is_query boolean, ids binary, vectors binary, kind string, dims int"
+#: Bits that number a row within its block, and a block within its partition.
+PLACE_BITS = 24
+_BLOCK = "block long, is_query boolean, ids binary, vectors binary, kind string, dims int"
+_ARROW_BLOCK = pa.schema([("block", pa.int64()), ("is_query", pa.bool_()), ("ids", pa.binary()), ("vectors", pa.binary()), ("kind", pa.string()), ("dims", pa.int32())])
 
 
 def scaled(embedding: str = "embedding", scale: int = 64) -> Column:
@@ -51,21 +55,40 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, block_vectors: in
     scores the smaller ``vec_id`` comes first.
     """
     rows = vectors.select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query")).where("vec_id IS NOT NULL AND vector IS NOT NULL")
-    parts = max(1, -(-rows.count() // block_vectors))
-    packed = stored(rows.repartition(parts, "vec_id").mapInArrow(_pack(block_vectors, run_blocks), _BLOCK), "vector-blocks")
+    parts = _blocks_for(rows.count(), block_vectors)
+    packed = stored(rows.repartition(parts, "vec_id").mapInArrow(_pack(block_vectors), _BLOCK), "vector-blocks")
+    offered = packed.where("NOT is_query")
+    queries = packed.where("is_query")
+    total = queries.agg(F.sum(F.octet_length("ids") / 16)).first()[0] or 0
+    query_blocks = _blocks_for(int(total), block_vectors)
+    asked = stored(queries.repartition(query_blocks).mapInArrow(_gather(block_vectors), _BLOCK), "query-blocks")
+
+    # Few query blocks need shorter runs to occupy the cluster.
+    busy = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    runs = max(-(-parts // run_blocks), min(parts, -(-busy // query_blocks)))
+    run = (_order("block") % runs).cast("int")
     # Each query block goes to every run of candidates, and each candidate to every query block.
-    asked, offered = packed.where("is_query"), packed.where("NOT is_query")
-    runs = offered.select("run").distinct()
-    queries = F.broadcast(asked.select(F.col("block").alias("for_block")))  # a number for each block
-    meet = asked.drop("run").join(F.broadcast(runs)).withColumn("for_block", F.col("block"))
-    meet = meet.unionByName(offered.join(queries))
-    task = ["for_block", "run"]
-    found = meet.repartition(*task).sortWithinPartitions(*task, F.desc("is_query"), "block").mapInArrow(_search(k), "row long, query_id long, vec_id long, score long")
+    numbers = F.broadcast(asked.select(F.col("block").alias("for_block")))  # a number for each block
+    meet = asked.select("*", F.col("block").alias("for_block"), F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    meet = meet.unionByName(offered.withColumn("run", run).join(numbers))
+    spread = meet.repartitionById(query_blocks * runs, (_order("for_block") * runs + F.col("run")).cast("int"))
+    ordered = spread.sortWithinPartitions("for_block", "run", F.desc("is_query"), "block")
+    found = ordered.mapInArrow(_search(k), "row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _pack(block_vectors: int, run_blocks: int):
+def _blocks_for(vectors: int, block_vectors: int) -> int:
+    """Partitions for ``vectors``, with a little room, so that most of them fit into one block."""
+    return max(1, -(-vectors * 20 // (19 * block_vectors)))
+
+
+def _order(block: str) -> Column:
+    """A number that spreads blocks evenly: block numbers hold the partition, then the place in it."""
+    return F.shiftright(block, PLACE_BITS) + F.col(block).bitwiseAND((1 << PLACE_BITS) - 1)
+
+
+def _pack(block_vectors: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, blocks = TaskContext.get().partitionId(), 0
         held: list[pa.RecordBatch] = []
@@ -79,34 +102,64 @@ def _pack(block_vectors: int, run_blocks: int):
             at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             grid[at, np.repeat(np.arange(len(ids)), sizes)] = lists.flatten().to_numpy()
             kind = np.result_type(np.min_scalar_type(min(0, grid.min(initial=0))), np.min_scalar_type(-max(1, grid.max(initial=0))))
-            block = part << 24 | blocks
-            places = np.arange(len(ids)) | block << 24  # a number for each row
+            block = part << PLACE_BITS | blocks
+            places = np.arange(len(ids)) | block << PLACE_BITS  # a number for each row
             for query in (False, True):
                 own = asked if query else np.ones(len(ids), bool)
                 if own.any():
                     keys = np.stack((places[own], ids[own])).tobytes()
-                    yield {"block": block, "run": (part + blocks) // run_blocks, "is_query": query, "ids": keys, "vectors": grid[:, own].astype(kind).tobytes(), "kind": kind.str, "dims": len(grid)}
+                    yield {"block": block, "is_query": query, "ids": keys, "vectors": grid[:, own].astype(kind).tobytes(), "kind": kind.str, "dims": len(grid)}
             blocks += 1
 
-        schema = pa.schema([("block", pa.int64()), ("run", pa.int32()), ("is_query", pa.bool_()), ("ids", pa.binary()), ("vectors", pa.binary()), ("kind", pa.string()), ("dims", pa.int32())])
         for batch in batches:
             held.append(batch)
             while sum(map(len, held)) >= block_vectors:
                 table = pa.Table.from_batches(held)
-                yield pa.RecordBatch.from_pylist(list(blocks_of(table[:block_vectors])), schema)
+                yield pa.RecordBatch.from_pylist(list(blocks_of(table[:block_vectors])), _ARROW_BLOCK)
                 held = table[block_vectors:].to_batches()
         if sum(map(len, held)):
-            yield pa.RecordBatch.from_pylist(list(blocks_of(pa.Table.from_batches(held))), schema)
+            yield pa.RecordBatch.from_pylist(list(blocks_of(pa.Table.from_batches(held))), _ARROW_BLOCK)
 
     return pack
 
 
+def _gather(block_vectors: int):
+    def joined(rows: list[dict], number: int) -> pa.RecordBatch:
+        blocks = [_grid(row) for row in rows]
+        dims = max(row["dims"] for row in rows)
+        grid = np.concatenate([np.pad(grid, ((0, dims - len(grid)), (0, 0))) for _, grid in blocks], axis=1)
+        keys = np.concatenate([keys for keys, _ in blocks], axis=1)
+        row = {"block": number, "is_query": True, "ids": keys.tobytes(), "vectors": grid.tobytes(), "kind": grid.dtype.str, "dims": dims}
+        return pa.RecordBatch.from_pylist([row], _ARROW_BLOCK)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, size = TaskContext.get().partitionId() << PLACE_BITS, [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                more = len(row["ids"]) // 16
+                if held and size + more > block_vectors:
+                    yield joined(held, number)
+                    number, held, size = number + 1, [], 0
+                held.append(row)
+                size += more
+        if held:
+            yield joined(held, number)
+
+    return gather
+
+
+def _grid(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The places and ids of a packed row's vectors, and their components, one row for each dimension."""
+    keys = np.frombuffer(row["ids"], np.int64).reshape(2, -1)
+    return keys, np.frombuffer(row["vectors"], row["kind"]).reshape(row["dims"], keys.shape[1])
+
+
 class _Block:
     """Vectors of a packed row, one row of the grid for each dimension, and what each has left from each slice on."""
 
     def __init__(self, row: dict):
-        self.places, self.ids = np.frombuffer(row["ids"], np.int64).reshape(2, -1)
-        self.grid = np.frombuffer(row["vectors"], row["kind"]).reshape(row["dims"], len(self.ids)).astype(float)
+        (self.places, self.ids), grid = _grid(row)
+        self.grid = grid.astype(float)
         squares = np.add.reduceat(self.grid**2, np.arange(0, max(1, row["dims"]), SLICE)) if row["dims"] else np.zeros((1, len(self.ids)))
         self.left = np.sqrt(np.concatenate((squares[::-1].cumsum(axis=0)[::-1], np.zeros((1, len(self.ids))))))
 
@@ -122,11 +175,13 @@ class _Best:
     def meet(self, others: _Block) -> None:
         asked = self.queries
         slices = range(0, min(len(asked.grid), len(others.grid)), SLICE)
-        own = dict(zip(others.places.tolist(), range(len(others.places)), strict=True)) if asked.places[0] >> 24 == others.places[0] >> 24 else {}
+        here = asked.places >> PLACE_BITS == others.places[0] >> PLACE_BITS
         for q in range(len(asked.ids)):
             vector = asked.grid[:, q]
             least = self.scores[q][-1] if len(self.scores[q]) == self.k else -np.inf
-            alive, scores = np.delete(np.arange(len(others.ids)), own.get(int(asked.places[q]), [])), 0.0
+            alive, scores = np.arange(len(others.ids)), 0.0
+            if here[q]:  # a query isn't its own candidate
+                alive = np.delete(alive, asked.places[q] & ((1 << PLACE_BITS) - 1))
             for n, d in enumerate(slices):
                 part = others.grid[d : d + SLICE]
                 scores = scores + vector[d : d + SLICE][: len(part)] @ (part if len(alive) == part.shape[1] else part[:, alive])[: len(vector) - d]
