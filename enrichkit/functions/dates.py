@@ -34,3 +34,8 @@ def utc_date(col: Column | str) -> Column:
     """Calendar date in UTC of an instant (TIMESTAMP), independent of the session time zone."""
     days = F.floor(F.unix_micros(_c(col)) / F.lit(86_400_000_000)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def date_in_zone(col: Column | str, zone: str) -> Column:
+    """Calendar date of an instant (TIMESTAMP) in time zone ``zone``, independent of the session time zone."""
+    return utc_date(F.from_utc_timestamp(_c(col), zone))

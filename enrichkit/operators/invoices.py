@@ -242,3 +242,46 @@ def reply_backlog(outcomes_with_docs: DataFrame) -> DataFrame:
         .where(F.col("settled") == 0)
         .select("doc_id", "copies", F.when(F.col("any_reply") == 1, "unparsed").otherwise("no_reply").alias("reason"))
     )
+
+
+def printed_products() -> Column:
+    """The product names on the item lines of ``document``: a number, the name and ``QTD``, apart by white space."""
+    item = r"^[0-9]+\s+(\S.*?)\s+QTD\s"
+    lines = F.transform(F.split("document", r"\r?\n|\r"), lambda line: F.regexp_extract(trim_ws(line), item, 1))
+    return F.filter(lines, lambda name: name != "")
+
+
+def accuracy_by_model(docs: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per language model: how many of the products printed on invoices its replies name, and how many they add.
+
+    Every reply is judged by itself, also one that a later reply replaced;
+    those without a document text are left out.  A reply that gives no record
+    names nothing, so the products printed on its invoice lower the recall.
+    """
+    texts = docs.where(has_document()).select("doc_id", "document")
+    judged = replies.dropDuplicates(["reply_id"]).join(texts, "doc_id")
+    outcome, records = parse_answer(F.col("answer"), F.col("_v"))
+    # The functions on extracted records tell them apart by doc_id, which here is the reply's own id.
+    own = with_parsed_answer(judged).select(F.col("reply_id").alias("doc_id"), "reply_id", outcome.alias("outcome"), records.alias("records"))
+    extracted = stored(records_of(own), "records-by-reply")
+    with_text = extracted.join(judged.select("reply_id", "document"), "reply_id")
+    per_reply = field_checks(with_text).groupBy(F.col("doc_id").alias("reply_id")).agg(F.max(F.col("cpf_in_document").cast("int")).alias("cpf_found"))
+
+    named = _names_per_document(product_names(extracted)).select(F.col("doc_id").alias("reply_id"), "name", F.lit(1).alias("named"))
+    printed = texts.select("doc_id", F.explode(F.array_distinct(printed_products())).alias("name"))
+    printed = printed.select("doc_id", nfc_lower("name").alias("name")).distinct()
+    printed = replies.select("doc_id", "reply_id").distinct().join(printed, "doc_id").select("reply_id", "name", F.lit(1).alias("printed"))
+    both = F.col("printed").isNotNull() & F.col("named").isNotNull()
+    names = printed.join(named, ["reply_id", "name"], "full").groupBy("reply_id").agg(
+        F.count("printed").alias("printed"), F.count(F.when(both, 1)).alias("found"), F.count(F.when(F.col("printed").isNull(), 1)).alias("extra")
+    )
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    return (
+        judged.select("reply_id", "model").join(per_reply, "reply_id", "left").join(names, "reply_id", "left")
+        .groupBy("model")
+        .agg(F.count("*").alias("replies"), F.count("cpf_found").alias("usable"), *[total(c) for c in ("printed", "found", "extra", "cpf_found")])
+        .select(
+            "model", "replies", "usable", "printed", "found", "extra",
+            F.try_divide("found", "printed").alias("recall"), F.try_divide("found", F.col("found") + F.col("extra")).alias("precision"), "cpf_found",
+        )
+    )

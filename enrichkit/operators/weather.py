@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.functions.codes import coord_e7
-from enrichkit.functions.dates import strict_date
+from enrichkit.functions.dates import date_in_zone, strict_date
 from enrichkit.functions.json import json_type, strict_json
 from enrichkit.session import stored
 
@@ -242,3 +242,40 @@ def range_summary(df: DataFrame, daily: DataFrame, service: str = "history", lat
         "request_id", F.col("range_days").cast("int").alias("range_days"), "covered_days", "rainy_days",
         "max_temperature", "total_precipitation_mm", status.alias("status"),
     )
+
+
+def forecast_accuracy(responses: DataFrame, zone: str = "America/Sao_Paulo") -> DataFrame:
+    """Stored forecasts against the history weather of the same place and day, by days ahead.
+
+    Every forecast ever fetched counts, not only the newest of a day.  Those for
+    one place and day that say the same are counted together before the join,
+    so a place asked for very often brings few rows to it.
+    """
+    days_ahead = F.datediff("day", date_in_zone("fetched_at", zone))
+    forecasts = (
+        response_positions(responses.where("service = 'forecast'").dropDuplicates(["fetch_id"]))
+        .select(
+            coord_e7("latitude").alias("_lat_e7"), coord_e7("longitude").alias("_lon_e7"), F.col("day").alias("_day"), days_ahead.alias("lead_days"),
+            F.col("temperature_in_celsius").alias("forecast"), rain_flag(F.col("precipitation_mm")).alias("rain"),
+        )
+        .where("lead_days >= 0")
+        .groupBy("_lat_e7", "_lon_e7", "_day", "lead_days", "forecast", "rain")
+        .agg(F.count("*").alias("n"))
+    )
+    actual = daily_by_point(build_daily_weather(responses.where("service = 'history'")), "history")
+    pairs = forecasts.join(actual, ["_lat_e7", "_lon_e7", "_day"])
+    error = F.col("forecast") - F.col("_w.temperature_in_celsius")
+    compared = F.sum(F.when(error.isNotNull(), F.col("n")))
+
+    def outcome(forecast: str, actual: str) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("rain") == forecast) & (F.col("_w.precipitation") == actual), F.col("n"))), F.lit(0))
+
+    return pairs.groupBy("lead_days").agg(
+        F.sum("n").alias("forecasts"),
+        (F.sum(error * F.col("n")) / compared).alias("mean_error"),
+        (F.sum(F.abs(error) * F.col("n")) / compared).alias("mean_abs_error"),
+        outcome("yes", "yes").alias("rain_hits"),
+        outcome("yes", "no").alias("false_alarms"),
+        outcome("no", "yes").alias("missed_rain"),
+        outcome("no", "no").alias("dry_hits"),
+    )

@@ -92,3 +92,8 @@ def invoice_reply_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct texts that still need a model call."""
     with_text = outcomes(spark, base_dir).join(_docs(spark, base_dir).select("doc_id", "document"), "doc_id")
     return inv.reply_backlog(with_text)
+
+
+def extraction_accuracy_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the printed products each language model's replies name, and how many they add."""
+    return inv.accuracy_by_model(_docs(spark, base_dir), read_table(spark, base_dir, "model_replies"))

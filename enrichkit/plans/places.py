@@ -188,3 +188,8 @@ def rain_summary_by_place(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_place_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """The forecast of the nearest place with stored weather for each request's travel day, and how far away that is."""
     return nearest.nearest_place_weather(_requests(spark, base_dir), daily_weather(spark, base_dir))
+
+
+def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far stored forecasts were from the weather that came, by how many days ahead they were fetched."""
+    return wx.forecast_accuracy(read_table(spark, base_dir, "weather_fetches"))

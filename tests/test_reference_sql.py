@@ -6,8 +6,9 @@ from compare import diff, duckdb_rows, normalise, spark_rows
 from enrichkit.plans import claims, flight_reports, flights, invoices, places
 from enrichkit.plans.sql_text import oracle_queries
 from enrichkit.streaming import jobs as streams
+from enrichkit.streaming import silent
 
-MODULES = [flights, flight_reports, places, invoices, claims, streams]
+MODULES = [flights, flight_reports, places, invoices, claims, streams, silent]
 SQL = oracle_queries()
 
 
