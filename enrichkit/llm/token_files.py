@@ -145,6 +145,24 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return segments.join(starts, "shard").withColumn("start", F.col("before") + F.col("first")).drop("before")
 
 
+def read_tokens(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """The ids from position ``start`` up to ``end`` over all files: ``start`` and ``ids`` of each segment's part.
+
+    Only the codes of segments that hold some of them are looked at, and only these ids are decoded.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                first, last = max(start, row["start"]), min(end, row["start"] + row["size"])
+                ids = DirectCodes.from_rows(row["levels"]).slice(first - row["start"], last - row["start"])
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([ids.tolist()], pa.list_(pa.int64()))], names=["start", "ids"])
+
+    segments = read_token_files(spark, path).withColumn("size", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n))
+    wanted = segments.where((F.col("start") < end) & (F.col("start") + F.col("size") > start) & F.lit(start < end))
+    return wanted.select("start", "size", "levels").mapInArrow(cut, "start long, ids array<bigint>")
+
+
 def stored_documents(spark: SparkSession, path: str) -> DataFrame:
     """Per document in the files: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` over its ids as little-endian 32-bit integers."""
 

@@ -78,6 +78,16 @@ def test_files_give_back_every_document(spark):
     assert [r[0] for r in found] == [None, *sorted(d for d, _ in rows if d is not None)]
     assert [r[1] for r in found] == [sum(r[2] for r in found[:i]) for i in range(len(found))]
 
+    def read(start, end):
+        parts = sorted(map(tuple, token_files.read_tokens(spark, path, start, end).collect()))
+        return [i for _, ids in parts for i in ids]
+
+    whole, size = read(0, 2**40), sum(r[2] for r in found)
+    assert len(whole) == size
+    assert all(zlib.crc32(np.array(whole[r[1] : r[1] + r[2]], "<u4")) == r[3] for r in found)
+    for start, end in ((0, 1), (size // 3, size // 3 + 1), (size // 4, size // 2), (size - 1, size + 9), (5, 5), (size, size + 1)):
+        assert read(start, end) == whole[start:end]
+
     empty = run_folder(spark, "tokens")
     token_files.write_token_files(docs.limit(0), empty, os.path.join(FOLDER, "byte_bpe_50k.json"), 2)
-    assert token_files.stored_documents(spark, empty).count() == 0
+    assert token_files.stored_documents(spark, empty).count() == token_files.read_tokens(spark, empty, 0, 9).count() == 0
