@@ -122,7 +122,11 @@ def start_customer_notices(spark: SparkSession, feeds: dict[str, str], requests:
 
     ``feeds`` has the source of each market's flight feed.  A micro-batch holds
     new requests and new or corrected alerts; each side is kept and matched
-    with all of the other, so it doesn't matter which arrives first.
+    with all of the other, so it doesn't matter which arrives first.  A pair is
+    matched once: what was seen before is left out, and pairs of two new rows
+    come from one of the two joins only.  So notices, which can be far more than
+    requests and alerts, are written as they are found and never sorted by key.
+    ``out/corrected`` lists the alerts whose earlier notices no longer hold.
     """
     versions = None
     for market, source in feeds.items():
@@ -141,13 +145,26 @@ def start_customer_notices(spark: SparkSession, feeds: dict[str, str], requests:
 
     def match(batch: DataFrame, batch_id: int) -> None:
         changed = stored(batch, "notice-changes")  # the stateful batch runs once
+        alert_key = ["market", *cur.KEY]
         new_alerts = changed.where("market IS NOT NULL").select(*_ALERT)
         new_requests = changed.where("market IS NULL AND travel_day IS NOT NULL").select(*_REQUEST)
+        new_requests = upsert.latest_per_key(new_requests.withColumn(upsert.BATCH, F.lit(batch_id)), ["request_id"])
+        earlier_alerts = upsert.read_table(spark, f"{out}/alerts", alert_key, before=batch_id)
+        earlier_requests = upsert.read_log(spark, f"{out}/requests", before=batch_id)
+        if earlier_alerts is not None:
+            new_alerts = new_alerts.subtract(earlier_alerts.select(*_ALERT))
+            new_requests = new_requests.join(earlier_requests, "request_id", "left_anti")
         upsert.write_batch(new_alerts, f"{out}/alerts", batch_id)
         upsert.write_batch(new_requests, f"{out}/requests", batch_id)
-        all_alerts = upsert.read_table(spark, f"{out}/alerts", ["market", *cur.KEY], before=batch_id + 1)
-        all_requests = upsert.read_table(spark, f"{out}/requests", ["request_id"], before=batch_id + 1)
-        notices = _notices(all_requests, new_alerts).unionByName(_notices(new_requests, all_alerts)).distinct()
+        new_alerts = spark.read.parquet(upsert.batch_path(f"{out}/alerts", batch_id))
+        new_requests = spark.read.parquet(upsert.batch_path(f"{out}/requests", batch_id))
+        if earlier_alerts is None:
+            notices = _notices(new_requests, new_alerts)
+        else:
+            corrected = new_alerts.join(earlier_alerts, alert_key, "left_semi").select(*alert_key)
+            upsert.write_batch(corrected, f"{out}/corrected", batch_id)
+            all_alerts = upsert.read_table(spark, f"{out}/alerts", alert_key, before=batch_id + 1)
+            notices = _notices(earlier_requests, new_alerts).unionByName(_notices(new_requests, all_alerts))
         upsert.write_batch(notices, f"{out}/notices", batch_id)
 
     q = alerts.unionByName(asked, allowMissingColumns=True).writeStream.outputMode("update").foreachBatch(match)
@@ -157,13 +174,16 @@ def start_customer_notices(spark: SparkSession, feeds: dict[str, str], requests:
 def _notices(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     on_route = (F.col("request_origin") == F.col("origin")) & (F.col("request_destination") == F.col("destination"))
     found = requests.join(alerts, on_route & (F.col("travel_day") == F.to_date("partida_prevista")))
-    return found.select(*NOTICE_KEY, "kind", F.greatest("first_disrupted_at", "opened_at").alias("notice_at"), "alert_registro_id")
+    return found.select(*NOTICE_KEY, "kind", F.greatest("first_disrupted_at", "opened_at").alias("notice_at"))
 
 
 def notice_table(spark: SparkSession, out: str) -> DataFrame:
-    """One notice per request and flight; those of an alert that was corrected since are left out."""
-    alerts = upsert.read_table(spark, f"{out}/alerts", ["market", *cur.KEY]).select("market", *cur.KEY, "alert_registro_id")
-    notices = upsert.read_table(spark, f"{out}/notices", NOTICE_KEY).join(alerts, alerts.columns, "left_semi")
+    """One notice per request and flight; those from before their alert was corrected are left out."""
+    notices, corrected = (upsert.read_log(spark, f"{out}/{name}") for name in ("notices", "corrected"))
+    if corrected is not None:
+        last = corrected.groupBy("market", *cur.KEY).agg(F.max(upsert.BATCH).alias("corrected_in"))
+        same_flight = [notices[c] == last[c] for c in ("market", *cur.KEY)]
+        notices = notices.join(last, [*same_flight, notices[upsert.BATCH] < last["corrected_in"]], "left_anti")
     return notices.select(*NOTICE_KEY, "kind", "notice_at")
 
 

@@ -71,3 +71,9 @@ def test_silence_is_noticed_without_a_record_of_the_flight(spark):
         [("20", "18:00", "09:00", "18:40")],
         [("20", "15:00", "09:00", "18:40")],
     ]
+
+
+def test_notices_are_read_as_they_were_written(spark, data_root):
+    """There can be far more notices than requests and alerts, so no step may shuffle them."""
+    found = jobs.stream_customer_notices(spark, f"{data_root}/sf0.001")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
