@@ -69,12 +69,18 @@ def buyer_invoice_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, base_dir: str, rsd: float = 0.004) -> DataFrame:
-    """Estimated distinct buyers per month (HyperLogLog++) and the exact document count."""
+    """Estimated distinct buyers per month (HyperLogLog++) and the exact document count.
+
+    Documents are made distinct first.  A distinct count beside the estimate
+    would keep one sketch, about 100 KB, for every document instead of one
+    for every month.
+    """
     rows = _with_docs(spark, base_dir).withColumn("cpf_digits", cpf_digits("cpf")).where(F.col("cpf_digits").isNotNull())
     month = F.trunc(utc_date("received_at"), "month")
-    return rows.groupBy(month.alias("month")).agg(
-        F.approx_count_distinct("cpf_digits", rsd).cast("double").alias("buyers"),
-        F.count_distinct("doc_id").alias("documents"),
+    documents = rows.groupBy(month.alias("month"), "doc_id").agg(F.collect_set("cpf_digits").alias("buyers"))
+    return documents.select("month", F.posexplode("buyers").alias("n", "buyer")).groupBy("month").agg(
+        F.approx_count_distinct("buyer", rsd).cast("double").alias("buyers"),
+        F.count_if(F.col("n") == 0).alias("documents"),
     )
 
 

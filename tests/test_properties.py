@@ -207,6 +207,12 @@ def test_approx_distinct_buyers_within_two_percent_per_month(spark, data_root):
         assert abs(est[month] - len(cpfs)) <= 0.02 * len(cpfs), month
 
 
+def test_approx_distinct_buyers_keeps_one_sketch_per_month(spark, data_root):
+    plan = invoices.approx_distinct_buyers(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct(" in line]
+    assert sketches and not any("doc_id" in line for line in sketches)
+
+
 def test_frequent_products_match_exact_counts(spark, data_root):
     base = f"{data_root}/sf0.01"
     names = Counter(
