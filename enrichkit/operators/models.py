@@ -8,7 +8,7 @@ to a reserved slot instead of failing the scoring run.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.functions.flights import airport, is_cancelled, minutes_between
+from enrichkit.session import stored
 
 CATEGORICAL = ["origin", "destination", "airline_code"]
 
+#: Training keeps every task's flights in memory, encoded, at about 900 bytes each.
+FLIGHTS_PER_TASK = 50_000
+
 
 def flight_features(current: DataFrame) -> DataFrame:
     """Route ends, airline, departure hour, weekday and month of each current flight."""
@@ -60,11 +64,24 @@ def _encoders(numeric: list[str]) -> list:
     return idx + [ohe, vec]
 
 
+def in_parts(rows: DataFrame, per_task: int = FLIGHTS_PER_TASK) -> DataFrame:
+    """``rows`` dealt out evenly, about ``per_task`` to a task, however small their bytes were before encoding."""
+    return rows.repartition(rows.count() // per_task + 1)
+
+
+def _fit(train: DataFrame, numeric: list[str], estimator: Estimator) -> PipelineModel:
+    """The encoders and the model that ``estimator`` learns from the encoded flights."""
+    encoders = Pipeline(stages=_encoders(numeric)).fit(train)
+    encoded = encoders.transform(in_parts(train)).select("features", estimator.getLabelCol())
+    return PipelineModel([encoders, estimator.fit(encoded)])
+
+
 def cancellation_risk(current: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Logistic-regression probability that each flight is cancelled."""
-    data = time_split(flight_features(current)).join(daily_rain(daily_weather), "day", "left").fillna({"rain_mm": 0.0})
+    features = time_split(stored(flight_features(current), "flight-features"))
+    data = features.join(daily_rain(daily_weather), "day", "left").fillna({"rain_mm": 0.0})
     lr = LogisticRegression(featuresCol="features", labelCol="cancelled", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=_encoders(["hour", "weekday", "month", "rain_mm"]) + [lr]).fit(data.where(F.col("split") == "train"))
+    model = _fit(data.where(F.col("split") == "train"), ["hour", "weekday", "month", "rain_mm"], lr)
     scored = model.transform(data)
     return scored.select(
         "airline_code", "numero_voo", "partida_prevista", "split",
@@ -81,13 +98,13 @@ def delay_forecast(current: DataFrame, min_leaf: int = 200) -> DataFrame:
     split has to be backed by many flights before it moves a forecast, which
     keeps the model from fitting a handful of extreme delays.
     """
-    data = time_split(flight_features(current))
+    data = time_split(stored(flight_features(current), "flight-features"))
     gbt = GBTRegressor(
         featuresCol="features", labelCol="departure_delay_min", maxIter=20, maxDepth=3, stepSize=0.1,
         minInstancesPerNode=min_leaf, subsamplingRate=1.0, seed=7,
     )
     train = data.where((F.col("split") == "train") & F.col("departure_delay_min").isNotNull())
-    model = Pipeline(stages=_encoders(["hour", "weekday", "month"]) + [gbt]).fit(train)
+    model = _fit(train, ["hour", "weekday", "month"], gbt)
     return model.transform(data).select(
         "airline_code", "numero_voo", "partida_prevista", "split", "departure_delay_min",
         F.col("prediction").alias("predicted_delay_min"),

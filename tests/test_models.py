@@ -54,3 +54,10 @@ def test_delay_model_beats_the_mean_on_held_out_days(spark):
         F.avg(F.abs(F.lit(train_mean) - F.col("departure_delay_min"))).alias("mean"),
     ).first()
     assert err.model < 0.5 * err.mean
+
+
+def test_training_flights_are_dealt_out_by_their_number(spark):
+    rows = spark.range(10_000).coalesce(1)
+    parts = models.in_parts(rows, per_task=1000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(p["count"] for p in parts) == 10_000
+    assert max(p["count"] for p in parts) <= 1000
