@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,17 +63,10 @@ def connection_counts(current: DataFrame, min_minutes: int = 45, max_minutes: in
     ``min_minutes`` and plus ``max_minutes``, both inclusive, not returning to
     the first flight's origin.
 
-    Pairs of flights are never listed.  Arrivals are counted per (origin,
-    via, arrival time) and departures per (via, destination, departure time);
-    the two count tables are joined on ``via`` and the departure hour, with
-    each arrival looking only at the few hours its window touches, and the
-    products of the counts are summed.
+    Pairs of flights are never listed; see :func:`_pairs_at_airport`.
     """
-    legs = _legs(current)
-    arrivals = legs.groupBy(F.col("o").alias("origin"), F.col("d").alias("via"), "arr_us").agg(F.count(F.lit(1)).alias("n_in"))
-    departures = legs.groupBy(F.col("o").alias("via"), F.col("d").alias("destination"), "dep_us").agg(F.count(F.lit(1)).alias("n_out"))
-    pairs = _connecting(arrivals, departures, min_minutes, max_minutes)
-    return pairs.groupBy("origin", "via", "destination").agg(F.sum(F.col("n_in") * F.col("n_out")).alias("connections"))
+    legs = stored(_legs(current).drop("real_dep_us", "real_arr_us"), "connecting-legs")
+    return _connecting(legs, legs, min_minutes, max_minutes).select("origin", "via", "destination", "connections")
 
 
 def missed_connections(current: DataFrame, min_minutes: int = 45, max_minutes: int = 240) -> DataFrame:
@@ -79,20 +74,10 @@ def missed_connections(current: DataFrame, min_minutes: int = 45, max_minutes: i
 
     Only pairs whose actual arrival and departure are both known count.  A
     passenger misses the second flight if it left less than ``min_minutes``
-    after the first came in.  Flights that share planned and actual times are
-    counted together before they meet.
+    after the first came in.
     """
-    legs = _legs(current)
-    arrivals = legs.where("real_arr_us IS NOT NULL").groupBy(F.col("o").alias("origin"), F.col("d").alias("via"), "arr_us", "real_arr_us")
-    departures = legs.where("real_dep_us IS NOT NULL").groupBy(F.col("o").alias("via"), F.col("d").alias("destination"), "dep_us", "real_dep_us")
-    pairs = _connecting(
-        arrivals.agg(F.count(F.lit(1)).alias("n_in")), departures.agg(F.count(F.lit(1)).alias("n_out")), min_minutes, max_minutes
-    )
-    n = F.col("n_in") * F.col("n_out")
-    late = F.col("real_dep_us") < F.col("real_arr_us") + min_minutes * 60_000_000
-    counts = pairs.groupBy("origin", "via", "destination").agg(
-        F.sum(n).alias("connections"), F.sum(F.when(late, n).otherwise(0)).alias("missed")
-    )
+    legs = stored(_legs(current), "connecting-legs")
+    counts = _connecting(legs.where("real_arr_us IS NOT NULL"), legs.where("real_dep_us IS NOT NULL"), min_minutes, max_minutes)
     return counts.withColumn("missed_share", F.col("missed") / F.col("connections"))
 
 
@@ -100,6 +85,7 @@ def _legs(current: DataFrame) -> DataFrame:
     """Flights that can be part of a connection, with planned and actual times in microseconds."""
     return current.where(
         ~is_cancelled()
+        & F.col("sigla_icao_aeroporto_origem").isNotNull()
         & F.col("sigla_icao_aeroporto_destino").isNotNull()
         & F.col("partida_prevista").isNotNull()
         & F.col("chegada_prevista").isNotNull()
@@ -114,17 +100,73 @@ def _legs(current: DataFrame) -> DataFrame:
 
 
 def _connecting(arrivals: DataFrame, departures: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame:
-    """Arrivals joined with the departures from ``via`` planned ``min_minutes`` to ``max_minutes`` later."""
-    hour_us = 3_600_000_000
-    lo = F.col("arr_us") + F.lit(min_minutes * 60_000_000)
-    hi = F.col("arr_us") + F.lit(max_minutes * 60_000_000)
-    arrivals = arrivals.withColumn("lo", lo).withColumn("hi", hi).withColumn(
-        "hour", F.explode(F.sequence(F.floor(lo / hour_us), F.floor(hi / hour_us)))
+    """Pairs of an arrival and a departure planned ``min_minutes`` to ``max_minutes`` later, and how many were missed.
+
+    An airport's departures of one day meet the arrivals whose passengers
+    could take them.  Without actual times no pair counts as missed.
+    """
+    minute_us, day_us = 60_000_000, 86_400_000_000
+    lo, hi = (F.col("arr_us") + m * minute_us for m in (min_minutes, max_minutes))
+    ready = F.col("real_arr_us") + min_minutes * minute_us if "real_arr_us" in arrivals.columns else F.lit(None).cast("long")
+    left = F.col("real_dep_us") if "real_dep_us" in departures.columns else F.lit(None).cast("long")
+    arrivals = arrivals.select(F.col("o").alias("origin"), F.col("d").alias("via"), lo.alias("lo"), hi.alias("hi"), ready.alias("ready"))
+    arrivals = arrivals.withColumn("day", F.explode(F.sequence(F.floor(F.col("lo") / day_us), F.floor(F.col("hi") / day_us))))
+    departures = departures.select(
+        F.col("o").alias("via"), F.col("d").alias("destination"), "dep_us", left.alias("left"), F.floor(F.col("dep_us") / day_us).alias("day")
     )
-    departures = departures.withColumn("hour", F.floor(F.col("dep_us") / hour_us))
-    return arrivals.join(departures, ["via", "hour"]).where(
-        F.col("dep_us").between(F.col("lo"), F.col("hi")) & (F.col("origin") != F.col("destination"))
+    pairs = arrivals.groupBy("via", "day").cogroup(departures.groupBy("via", "day")).applyInPandas(
+        _pairs_at_airport, "origin string, via string, destination string, connections long, missed long"
     )
+    return pairs.groupBy("origin", "via", "destination").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+
+
+def _pairs_at_airport(arrivals: pd.DataFrame, departures: pd.DataFrame) -> pd.DataFrame:
+    """Count pairs with ``lo <= dep_us <= hi``, and those with ``left < ready`` among them, per origin and destination.
+
+    In order of ``dep_us`` an arrival's departures are a range, the difference
+    of two runs from the start.  A run is made of blocks whose sizes are
+    powers of two; in each block, ordered by ``left``, the missed departures come
+    first.  So the work grows with the flights, not with their pairs.
+    """
+    columns = ["origin", "via", "destination", "connections", "missed"]
+    if arrivals.empty or departures.empty:
+        return pd.DataFrame(columns=columns)
+    departures = departures.sort_values("dep_us")
+    origin, origins = pd.factorize(arrivals["origin"])
+    destination, destinations = pd.factorize(departures["destination"])
+    n = len(departures)
+
+    def counts(order: np.ndarray, who: np.ndarray, start: np.ndarray, stop: np.ndarray, sign: np.ndarray) -> np.ndarray:
+        """Per origin and destination: departures at the places from start to stop of ``order``, summed over arrivals."""
+        seen = np.zeros((n + 1, len(destinations)))
+        seen[np.arange(1, n + 1), destination[order]] = 1
+        places = np.concatenate([who * (n + 1) + stop, who * (n + 1) + start])
+        ends = np.bincount(places, np.concatenate([sign, -sign]), len(origins) * (n + 1))
+        return ends.reshape(len(origins), n + 1) @ seen.cumsum(axis=0)  # whole numbers far below 2**53: exact
+
+    first = departures["dep_us"].searchsorted(arrivals["lo"], "left")
+    last = departures["dep_us"].searchsorted(arrivals["hi"], "right")
+    connections = counts(np.arange(n), origin, first, last, np.ones(len(origin)))
+    missed = np.zeros_like(connections)
+    if arrivals["ready"].notna().all() and departures["left"].notna().all():
+        by_left = np.argsort(departures["left"].to_numpy(), kind="stable")
+        rank = np.empty(n, dtype=np.int64)
+        rank[by_left] = np.arange(n)
+        gone = np.tile(departures["left"].to_numpy()[by_left].searchsorted(arrivals["ready"], "left"), 2)
+        who, run, sign = np.tile(origin, 2), np.concatenate([last, first]), np.repeat([1.0, -1.0], len(origin))
+        for level in range(n.bit_length()):
+            has = (run >> level) & 1 == 1
+            block = (run[has] >> level) - 1
+            key = (np.arange(n) >> level) * (n + 1) + rank
+            order = np.argsort(key)
+            stop = key[order].searchsorted(block * (n + 1) + gone[has], "left")
+            missed += counts(order, who[has], block << level, stop, sign[has])
+    o, d = np.nonzero(connections)
+    found = pd.DataFrame({
+        "origin": origins[o], "via": arrivals["via"].iloc[0], "destination": destinations[d],
+        "connections": connections[o, d].astype("int64"), "missed": missed[o, d].astype("int64"),
+    })
+    return found[found["origin"] != found["destination"]]
 
 
 def rebooking_options(current: DataFrame) -> DataFrame:

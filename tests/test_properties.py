@@ -9,6 +9,7 @@ import datetime as dt
 import math
 import os
 import re
+import random
 import unicodedata
 import zlib
 from collections import Counter, deque
@@ -288,3 +289,29 @@ def test_connection_counts_match_all_pairs(spark):
     got = {(r.origin, r.via, r.destination): r.connections for r in routes.connection_counts(current).collect()}
     assert got == dict(expected)
     assert got[("SBGR", "SBRJ", "SBPA")] == 3 and ("SBGR", "SBRJ", "SBGR") not in got
+
+
+def test_missed_connections_match_all_pairs_without_listing_them(spark):
+    """The flights are made up for this test: any second of two days, some early and many late."""
+    pick, start = random.Random(5), dt.datetime(2024, 1, 10)
+    places = ["SBGR", "SBRJ", "SBSV", "SBPA"]
+    rows = []
+    for i in range(400):
+        origin, dest = pick.sample(places, 2)
+        dep = start + dt.timedelta(seconds=pick.randrange(0, 172_800, 300 if i % 2 else 1))
+        arr = dep + dt.timedelta(minutes=pick.randint(40, 200))
+        left, came = (t + dt.timedelta(minutes=pick.choice([-20, 0, 0, 15, 45, 180])) for t in (dep, arr))
+        row = list(_flight(i, origin, dest, dep, arr))
+        row[7], row[11] = (None if i % 17 == 0 else left), (None if i % 19 == 0 else came)
+        rows.append(tuple(row))
+    current = cur.current_flights(spark.createDataFrame(rows, SCHEMAS["flights_br"]))
+    m, pairs, missed = dt.timedelta(minutes=1), Counter(), Counter()
+    for a in rows:
+        for b in rows:
+            if a[8] == b[4] and a[4] != b[8] and a[10] + 45 * m <= b[6] <= a[10] + 240 * m and a[11] and b[7]:
+                pairs[a[4], a[8], b[8]] += 1
+                missed[a[4], a[8], b[8]] += b[7] < a[11] + 45 * m
+    found = routes.missed_connections(current)
+    assert {(r.origin, r.via, r.destination): (r.connections, r.missed) for r in found.collect()} == {k: (n, missed[k]) for k, n in pairs.items()}
+    assert sum(missed.values()) > 100
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
