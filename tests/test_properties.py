@@ -24,6 +24,7 @@ from enrichkit.operators import routes
 from enrichkit.plans import flight_reports, flights, invoices, places
 from enrichkit.operators.weather import FALLBACK
 from enrichkit.plans.sql_functions import register
+from enrichkit.session import stored
 from enrichkit.sources.tables import SCHEMAS
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
@@ -315,3 +316,12 @@ def test_missed_connections_match_all_pairs_without_listing_them(spark):
     assert {(r.origin, r.via, r.destination): (r.connections, r.missed) for r in found.collect()} == {k: (n, missed[k]) for k, n in pairs.items()}
     assert sum(missed.values()) > 100
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merging_flights_moves_each_record_once(spark):
+    at = dt.datetime(2024, 1, 10, 8, 0)
+    feed = spark.createDataFrame([_flight(i, "SBGR", "SBRJ", at, at) for i in range(3)], SCHEMAS["flights_br"])
+    current = cur.current_flights(feed.where("registro_id < 2"), unique_ids=True)
+    merged = cur.merge_current(stored(current, "current"), feed.where("registro_id = 2"))
+    assert merged.count() == 3
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
